@@ -51,10 +51,13 @@ def plus_zero(c: Column | str) -> Column:
 def round_half_away(c: Column | str, scale: int = 2) -> Column:
     """Round to `scale` decimals, halves away from zero, never giving -0.0.
 
-    Spark rounds a double through its shortest decimal form with HALF_UP, so
-    70.015 becomes 70.02 as written, not 70.01 as its binary value would give.
+    The value is scaled, rounded to a whole number and scaled back, so the
+    rounding follows the stored binary value: 1.005 (stored just below the
+    half) gives 1.0, while 0.125 (stored exactly) gives 0.13 and -0.125 gives
+    -0.13.
     """
-    return plus_zero(F.round(_col(c), scale))
+    factor = F.lit(float(10**scale))
+    return plus_zero(F.round(_col(c) * factor) / factor)
 
 
 def number_to_text(c: Column | str, scale: int = 2) -> Column:

@@ -88,6 +88,17 @@ def cross_pair_pearson(left: DataFrame, right: DataFrame, entity: str, x: str, y
     return mom.select(entity, r.alias("pearson_r"))
 
 
+def exact_mean(value: str):
+    """Average computed in decimal arithmetic (10 decimal places), returned as DOUBLE.
+
+    A floating-point sum depends on the order in which partitions are
+    combined, which can move a mean that sits exactly on a rounding half to
+    either side. The decimal sum is exact, so the mean is the double nearest
+    the true average, whatever the partitioning.
+    """
+    return F.avg(F.col(value).cast("decimal(38,10)")).cast("double")
+
+
 def mean_interval(
     df: DataFrame,
     group: str | Sequence[str],
@@ -98,13 +109,13 @@ def mean_interval(
 ) -> DataFrame:
     """Per group: rounded mean and sample standard deviation, count and z-interval.
 
-    Mean and standard deviation are rounded first and the bounds are computed
+    The mean is exact (see exact_mean). Mean and standard deviation are rounded first and the bounds are computed
     from the rounded figures, then rounded themselves; this matches how the
     figures are published. sample_size counts non-NULL values; stddev is NULL
     below two values, and so are the bounds.
     """
     agg = df.groupBy(*_list(group)).agg(
-        round_half_away(F.avg(value), scale).alias(f"mean_{prefix}"),
+        round_half_away(exact_mean(value), scale).alias(f"mean_{prefix}"),
         round_half_away(F.stddev_samp(value), scale).alias(f"stddev_{prefix}"),
         F.count(value).alias("sample_size"),
     )
