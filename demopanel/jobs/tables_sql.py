@@ -84,3 +84,5 @@ ENRICH_VITALS_TABLE_SQL = with_ctes(
     "SELECT v.area_id, v.country_name, v.year, v.birth_rate, v.net_migration, v.life_expectancy, "
     "v.fertility_rate, v.reported_at, l.life_expectancy_ci FROM cur_vitals v LEFT JOIN lab l USING (area_id)"
 )
+
+STREAM_DEATH_RATE_SQL = "WITH s AS (" + STORE_DEATH_RATE_SQL + ") SELECT area_id, year, death_rate FROM s"

@@ -21,6 +21,16 @@ def join_panels(left: DataFrame, right: DataFrame, keys: Sequence[str] = KEY) ->
     return left.join(right, list(keys), "inner")
 
 
+def semi(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of `df` whose key appears in `keys_df`, columns in `df`'s order."""
+    return df.join(keys_df.select(*keys), list(keys), "left_semi").select(*df.columns)
+
+
+def anti(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of `df` whose key does not appear in `keys_df`, columns in `df`'s order."""
+    return df.join(keys_df.select(*keys), list(keys), "left_anti").select(*df.columns)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence) -> DataFrame:
     """One row per key: the first under `order_by` (an explicit order, never file order)."""
     w = Window.partitionBy(*keys).orderBy(*order_by)

@@ -1,0 +1,92 @@
+"""Keyed tables kept as numbered versions on plain Parquet.
+
+Parquet has no MERGE, so an upsert is copy-on-write: the new version is the
+previous one without the changed keys, plus the changed rows. Each version
+of each table is written to <base>/<table>/v=<n>; only after all of a
+version's tables are written is the version recorded in <base>/_commits.
+Readers use the newest recorded version, so a write that stops midway is
+never seen, and writing version n again (a replayed micro-batch, a rerun)
+rebuilds it from the newest version before n and gives the same rows.
+
+With a table format that supports MERGE (Delta Lake, Iceberg) the same
+jobs would MERGE changed keys into one table instead; see the README.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from demopanel.operators.joins import anti
+
+_COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("note", T.StringType()),
+    ]
+)
+
+
+class VersionedTables:
+    """A set of keyed Parquet tables that advance together, one version at a time."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.base}/_commits")
+        except AnalysisException:
+            return None
+
+    def latest(self, before: int | None = None) -> tuple[int, str | None] | None:
+        """(version, note) of the newest committed version, optionally below `before`."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
+        row = commits.orderBy(F.col("version").desc()).select("version", "note").first()
+        return None if row is None else (int(row["version"]), row["note"])
+
+    def path(self, table: str, version: int) -> str:
+        return f"{self.base}/{table}/v={version}"
+
+    def read(self, table: str, version: int, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(table, version))
+
+    def read_latest(self, table: str, schema: T.StructType) -> DataFrame:
+        """The table at the newest committed version, or an empty table before the first."""
+        found = self.latest()
+        if found is None:
+            return self.spark.createDataFrame([], schema)
+        return self.read(table, found[0], schema)
+
+    def write_table(self, table: str, version: int, df: DataFrame) -> DataFrame:
+        """Write one table of `version` (not yet visible) and return it as read back."""
+        df.write.mode("overwrite").parquet(self.path(table, version))
+        return self.read(table, version, df.schema)
+
+    def commit(self, version: int, note: str | None = None) -> None:
+        """Record `version` as complete; call after all of its tables are written."""
+        record = self.spark.createDataFrame([(version, note)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").json(f"{self.base}/_commits")
+
+
+def upsert(previous: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """previous rows whose key is not in `changes`, plus all of `changes`."""
+    if previous is None:
+        return changes
+    return anti(previous, changes.select(*keys).distinct(), keys).unionByName(changes)
+
+
+def replace_groups(previous: DataFrame | None, recomputed: DataFrame, affected: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """previous rows outside the `affected` groups, plus the recomputed rows of those groups."""
+    if previous is None:
+        return recomputed
+    return anti(previous, affected.select(*keys).distinct(), keys).unionByName(recomputed)
