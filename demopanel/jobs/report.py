@@ -3,8 +3,8 @@
 Each question contributes its highest and lowest rows (areas or
 area-years); question 6 contributes both the all-pairs coefficient (how
 many areas get 0 and how many are undefined) and the same-year correlation
-extremes. Every part derives from the same current panels, so Spark reuses
-each panel's exchange across the parts of the single plan.
+extremes. Every part reads the same current panels, which are computed once and
+materialised in the shared checkpoint folder before the parts run.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from demopanel.operators.current import current_rows
 from demopanel.operators.ranking import extremes
 from demopanel.plans import changes, rates, summaries
+from demopanel.sources.sinks import materialize
 from demopanel.sources.tables import ENTITY, KEY, PERIOD, load_panels
 
 # Areas (or area-years) reported per side for each question.
@@ -52,7 +53,7 @@ def _part(question: int, df: DataFrame, metric: str, keys: list[str], k: int) ->
 def demography_report(spark: SparkSession, source_dir: str, k: int = REPORT_K) -> DataFrame:
     """question, measure, side, rank, area_id, year, value: the report's findings in one table."""
     raw = load_panels(spark, source_dir)
-    pop, deaths, vitals = (current_rows(t) for t in raw)
+    pop, deaths, vitals = (materialize(current_rows(t)) for t in raw)
     stored = rates.with_death_rate(deaths, pop)
     area_year = list(KEY)
     parts = [

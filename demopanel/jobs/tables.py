@@ -14,7 +14,7 @@ from demopanel.operators.columns import add_column as add_typed_column
 from demopanel.operators.columns import drop_columns
 from demopanel.operators.current import current_rows as reduce_to_current
 from demopanel.plans import changes, enrich, rates
-from demopanel.sources.sinks import new_location, save_and_reload, shared_dir, staged
+from demopanel.sources.sinks import materialize, new_location, save_and_reload, shared_dir, staged
 from demopanel.sources.tables import DEATHS, POPULATION, VITALS, load_named
 
 
@@ -54,10 +54,15 @@ def staged_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enriched_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lazy plan of the deaths table with its six derived columns (not yet stored)."""
+    """The deaths table with its six derived columns (not yet stored).
+
+    The current population rows feed three of the columns (rate, coefficient,
+    elasticity), so they are materialised once instead of being recomputed
+    by each.
+    """
     return enrich.enrich_deaths(
         _current(spark, source_dir, DEATHS),
-        _current(spark, source_dir, POPULATION),
+        materialize(_current(spark, source_dir, POPULATION)),
         _current(spark, source_dir, VITALS),
     )
 

@@ -81,6 +81,18 @@ def save_and_reload(df: DataFrame, target: str, mode: str = "errorifexists") ->
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared checkpoint folder and read it from there.
+
+    For an intermediate that several parts of a job read: without it each
+    part would recompute it (Spark reuses an exchange only between identical
+    subplans). The checkpoint also cuts the lineage, so a lost executor costs
+    a re-read, not a recomputation. Partitioning is kept.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 @contextlib.contextmanager
 def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """Materialise `df` once under a temporary view `name`; drop the view on exit.
