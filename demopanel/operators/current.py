@@ -31,16 +31,20 @@ def current_rows(
 ) -> DataFrame:
     """One row per (entity, period): the latest published, ties broken by smallest row.
 
-    The rows are hash-partitioned on the entity alone. That is the one shuffle
-    a panel needs: the per-key pick, the per-entity windows (year-over-year
-    changes) and per-entity aggregates downstream all reuse it. An entity holds
+    Keys are never NULL in a panel; stating it here gives every consumer of
+    the result the same plan below the shuffle, whatever filters Spark infers
+    downstream, so identical branches can share one exchange. The rows are
+    hash-partitioned on the entity alone. That is the one shuffle a panel
+    needs: the per-key pick, the per-entity windows (year-over-year changes)
+    and per-entity aggregates downstream all reuse it. An entity holds
     at most a few rows per period, so this partitioning cannot be skewed even
     when one country holds a large share of the entities.
     """
     keys = (entity, period)
     w = Window.partitionBy(*keys).orderBy(*latest_first_order(df.columns, keys, published))
     return (
-        df.repartition(entity)
+        df.where(F.col(entity).isNotNull() & F.col(period).isNotNull())
+        .repartition(entity)
         .withColumn("_pick", F.row_number().over(w))
         .where(F.col("_pick") == 1)
         .drop("_pick")
