@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demopanel.operators.current import current_rows
 from demopanel.operators.joins import join_panels
 from demopanel.operators.ranking import extremes, top_per_group
-from demopanel.plans import changes, rates, summaries
+from demopanel.plans import changes, rates, summaries, trends
 from demopanel.sources.tables import DEATHS, ENTITY, KEY, PERIOD, POPULATION, VITALS, load_named
 
 # How many years count as "recent" in the report (its last 50 years).
@@ -183,6 +183,21 @@ def death_rate_spread_by_year(spark: SparkSession, source_dir: str) -> DataFrame
     return summaries.death_rate_spread_by_year(death_rate(spark, source_dir))
 
 
+def growth_label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Areas labelled DECLINE and GROWTH per year, and the declining share."""
+    return trends.growth_label_counts(growth_rate(spark, source_dir))
+
+
+def life_expectancy_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares yearly change in life expectancy per area."""
+    return trends.life_expectancy_trend(_vitals(spark, source_dir))
+
+
+def population_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each area's share of its country's population per year."""
+    return trends.population_share_by_country(_pop(spark, source_dir))
+
+
 def approx_death_rate_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of area death rates per year."""
     return summaries.approx_death_rate_quantiles(death_rate(spark, source_dir))

@@ -226,3 +226,28 @@ EXTREMES_CUMULATIVE_DEATH_RATE_SQL = _extremes_sql(CUMULATIVE_DEATH_RATE_SQL, "c
 EXTREMES_LIFE_EXPECTANCY_SQL = _extremes_sql(LIFE_EXPECTANCY_CI_SQL, "mean_life_expectancy", "area_id")
 EXTREMES_POPULATION_CHANGE_SQL = _extremes_sql(POPULATION_PCT_CHANGE_SQL, "population_pct_change", "area_id, year")
 EXTREMES_DEATHS_CHANGE_SQL = _extremes_sql(DEATHS_PCT_CHANGE_SQL, "deaths_pct_change", "area_id, year")
+
+GROWTH_LABEL_COUNTS_SQL = (
+    "SELECT year, count(*) AS area_count, "
+    "count(*) FILTER (WHERE growth_rate < 0) AS decline_areas, "
+    "count(*) FILTER (WHERE NOT coalesce(growth_rate < 0, false)) AS growth_areas, "
+    "count(*) FILTER (WHERE growth_rate < 0) / count(*) + 0.0 AS decline_share "
+    f"FROM ({GROWTH_RATE_SQL}) g GROUP BY year"
+)
+
+LIFE_EXPECTANCY_TREND_SQL = with_ctes(CURRENT_VITALS) + (
+    "SELECT area_id, count(*) AS year_count, min(year) AS first_year, max(year) AS last_year, "
+    "CASE WHEN count(*) >= 2 THEN "
+    "sum((year - my) * (life_expectancy - mle)) / NULLIF(sum((year - my) * (year - my)), 0) + 0.0 END "
+    "AS life_expectancy_slope FROM (SELECT area_id, year, life_expectancy, "
+    "avg(year) OVER (PARTITION BY area_id) AS my, avg(life_expectancy) OVER (PARTITION BY area_id) AS mle "
+    "FROM cur_vitals WHERE life_expectancy IS NOT NULL) GROUP BY area_id"
+)
+
+POPULATION_SHARE_BY_COUNTRY_SQL = with_ctes(CURRENT_POPULATION) + (
+    "SELECT area_id, year, country_name, total_population, country_population, "
+    "total_population / NULLIF(country_population, 0) + 0.0 AS population_share FROM ("
+    "SELECT area_id, year, country_name, total_population, "
+    "sum(total_population) OVER (PARTITION BY country_name, year) AS country_population "
+    "FROM cur_pop WHERE total_population IS NOT NULL)"
+)

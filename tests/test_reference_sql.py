@@ -38,6 +38,9 @@ CASES = [
     (A.country_death_rate, AS.COUNTRY_DEATH_RATE_SQL, ["country_name", "year"]),
     (A.death_rate_spread_by_year, AS.DEATH_RATE_SPREAD_BY_YEAR_SQL, ["year"]),
     (A.top_area_death_rates, AS.TOP_AREA_DEATH_RATES_SQL, ["country_name", "year", "rank"]),
+    (A.growth_label_counts, AS.GROWTH_LABEL_COUNTS_SQL, ["year"]),
+    (A.life_expectancy_trend, AS.LIFE_EXPECTANCY_TREND_SQL, ["area_id"]),
+    (A.population_share_by_country, AS.POPULATION_SHARE_BY_COUNTRY_SQL, K2),
     (A.extremes_death_rate, AS.EXTREMES_DEATH_RATE_SQL, ["side", "rank"]),
     (A.extremes_growth_rate, AS.EXTREMES_GROWTH_RATE_SQL, ["side", "rank"]),
     (A.extremes_total_deaths, AS.EXTREMES_TOTAL_DEATHS_SQL, ["side", "rank"]),
