@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from demopanel.operators.current import current_rows
 from demopanel.operators.joins import semi
 from demopanel.plans import quality, rates, summaries
+from demopanel.streaming import state
 from demopanel.sources.tables import DEATHS, DEATHS_SCHEMA, ENTITY, KEY, POPULATION, VITALS, VITALS_SCHEMA, load_named
 from demopanel.sources.versioned import VersionedTables, replace_groups, upsert
 
@@ -100,7 +101,6 @@ def _keyed_job(
     return tables.read_latest(result or "current", result_schema or schema)
 
 
-TOTALS_SCHEMA = T.StructType([T.StructField("area_id", T.LongType()), T.StructField("total_deaths", T.DoubleType())])
 RATES_SCHEMA = T.StructType(
     [
         T.StructField("area_id", T.LongType()),
@@ -126,11 +126,14 @@ def latest_figures(spark: SparkSession, landing: str, state_dir: str, files_per_
 
 
 def total_deaths(spark: SparkSession, landing: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Total deaths per area over current rows, kept up to date as deaths rows stream in."""
-    return _keyed_job(
-        spark, landing, state_dir, DEATHS_SCHEMA, "totals", TOTALS_SCHEMA,
-        lambda cur, _affected: summaries.total_deaths(cur), [ENTITY], files_per_batch,
-    )
+    """Total deaths per area over current rows, kept up to date as deaths rows stream in.
+
+    Each area's current yearly figures live in the state store
+    (demopanel.streaming.state), so a batch costs work only for the areas it
+    carries; revised figures replace earlier ones.
+    """
+    stream = publication_stream(spark, landing, DEATHS_SCHEMA, files_per_batch)
+    return state.run_total_deaths(spark, stream, f"{state_dir}/totals_log", f"{state_dir}/checkpoint")
 
 
 def life_expectancy_ci(spark: SparkSession, landing: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,0 +1,86 @@
+"""Per-area totals kept in Structured Streaming's state store.
+
+A streaming aggregation keyed by area keeps the set of distinct rows each
+area has published. A micro-batch updates only the areas whose rows it
+carries, and emits each such area's new total: its rows are sorted by year,
+newest publication, then smallest row (NULLs last, as in current_rows), the
+first row of each year is its current row, and the total sums their
+figures. A revised figure therefore replaces the earlier one, and a repeated
+row adds nothing. Everything runs in the JVM as built-in expressions.
+
+Each batch's emitted totals go to their own folder of a change log, named by
+batch id. A batch replayed after a failure rewrites the same folder with the
+same rows, so nothing is lost or counted twice. Reading the totals reduces
+the log to the latest entry per area. An area's state is bounded by the
+rows it publishes, whatever the size of its country.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from demopanel.sources.tables import ENTITY, PERIOD, PUBLISHED
+
+BATCH = "batch_id"
+
+# Microseconds since the epoch of a time-zone-free timestamp; no session
+# time zone is involved, so the order of publications is kept exactly.
+_MICROS = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {PUBLISHED})"
+
+
+def _ranked_row() -> Column:
+    """A struct whose natural ascending order puts an area's current row of each year first."""
+    return F.struct(
+        F.col(PERIOD).alias("year"),
+        (-F.expr(_MICROS)).alias("newest_first"),
+        F.col("country_name").isNull().alias("country_missing"),
+        F.col("country_name").alias("country"),
+        F.col("total_deaths").isNull().alias("deaths_missing"),
+        F.col("total_deaths").alias("deaths"),
+        F.col("infant_deaths").isNull().alias("infant_missing"),
+        F.col("infant_deaths").alias("infant"),
+    )
+
+
+# The first row of each year in the sorted set, then the sum of its figures,
+# NULL when no current row has one.
+_TOTAL_OF_CURRENT = """
+aggregate(
+  filter(array_sort(published), (r, i) -> i = 0 OR r.year != array_sort(published)[i - 1].year),
+  named_struct('total', CAST(0 AS DOUBLE), 'figures', CAST(0 AS BIGINT)),
+  (acc, r) -> named_struct(
+    'total', acc.total + coalesce(r.deaths, CAST(0 AS DOUBLE)),
+    'figures', acc.figures + IF(r.deaths IS NULL, 0, 1)),
+  acc -> IF(acc.figures = 0, CAST(NULL AS DOUBLE), acc.total))
+"""
+
+
+def total_deaths_updates(rows: DataFrame) -> DataFrame:
+    """Streaming totals per area (area_id, total_deaths), emitted in update mode for touched areas."""
+    keyed = rows.where(F.col(ENTITY).isNotNull() & F.col(PERIOD).isNotNull())
+    published = keyed.groupBy(ENTITY).agg(F.collect_set(_ranked_row()).alias("published"))
+    return published.select(ENTITY, F.expr(_TOTAL_OF_CURRENT).alias("total_deaths"))
+
+
+def latest_totals(log: DataFrame) -> DataFrame:
+    """area_id, total_deaths: the entry of each area from its latest batch."""
+    return log.groupBy(ENTITY).agg(F.max_by("total_deaths", BATCH).alias("total_deaths"))
+
+
+def run_total_deaths(spark: SparkSession, stream: DataFrame, log_dir: str, checkpoint: str) -> DataFrame:
+    """Process everything available in `stream`, logging changed totals to `log_dir`; return current totals."""
+
+    def log_batch(updates: DataFrame, batch_id: int) -> None:
+        updates.write.mode("overwrite").parquet(f"{log_dir}/{BATCH}={batch_id}")
+
+    query = (
+        total_deaths_updates(stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(log_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return latest_totals(spark.read.parquet(log_dir))

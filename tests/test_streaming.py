@@ -43,3 +43,32 @@ def test_latest_figures_keep_one_row_per_key(spark):
     _write(spark, landing, [(1, "A", 2000, 9.0, "3", t(2000, 6, 1))])
     rows = jobs.latest_figures(spark, landing, state, files_per_batch=1).collect()
     assert [(r["total_deaths"], r["infant_deaths"]) for r in rows] == [(10.0, "1")]
+
+
+def test_state_store_totals_match_batch_on_ties_and_missing_figures(spark):
+    """Ties at one publication time, NULL figures and revisions split over batches; made-up figures."""
+    from demopanel.operators.current import current_rows
+    from demopanel.plans.summaries import total_deaths
+
+    landing = new_location(spark, "test_landing")
+    state = new_location(spark, "test_state")
+    t = datetime
+    parts = [
+        [
+            (1, "A", 2000, 11.0, "1", t(2001, 1, 1)),
+            (1, "A", 2000, None, "1", t(2001, 1, 1)),  # ties with the row above; NULL sorts last
+            (3, "C", 2000, None, None, t(2001, 1, 1)),  # an area with no figure at all
+            (4, "D", 2000, 5.0, "2", t(2001, 1, 1)),
+        ],
+        [
+            (1, "A", 2000, 10.0, "1", t(2001, 1, 1)),  # same time, smaller row: it becomes current
+            (4, "D", 2000, None, "2", t(2005, 1, 1)),  # a newer revision that withdraws the figure
+            (3, "C", 2001, 2.5, "x", t(2002, 1, 1)),
+        ],
+    ]
+    for rows in parts:
+        _write(spark, landing, rows)
+    got = {r["area_id"]: r["total_deaths"] for r in jobs.total_deaths(spark, landing, state, files_per_batch=1).collect()}
+    every = spark.createDataFrame([r for rows in parts for r in rows], DEATHS_SCHEMA)
+    expected = {r["area_id"]: r["total_deaths"] for r in total_deaths(current_rows(every)).collect()}
+    assert got == expected == {1: 10.0, 3: 2.5, 4: None}
