@@ -3,11 +3,11 @@
 Each job reads a folder of Parquet files as a file stream (new files are
 new publications) and processes it in micro-batches. Progress lives in a
 streaming checkpoint, so a restarted job resumes after the last finished
-batch. Keyed results are versioned tables (demopanel.sources.versioned):
-batch n writes version n from the newest version before n, so a batch that
-is replayed after a failure rebuilds the same version and nothing is lost
-or counted twice. No watermark drops late rows: a figure published years
-after its year replaces the stored one when it is the latest publication.
+batch. The keyed jobs keep each area's published rows in the state store
+(demopanel.streaming.state): a batch costs work only for the areas it
+carries, and their results are recomputed by the same plans the batch jobs
+use. No watermark drops late rows: a figure published years after its year
+replaces the stored one when it is the latest publication.
 
 The append-only quarantine uses the Parquet file sink directly; its own
 metadata log gives exactly-once output.
@@ -22,11 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demopanel.operators.current import current_rows
-from demopanel.operators.joins import semi
 from demopanel.plans import quality, rates, summaries
+from demopanel.sources.tables import DEATHS, DEATHS_SCHEMA, KEY, POPULATION, VITALS, VITALS_SCHEMA, load_named
 from demopanel.streaming import state
-from demopanel.sources.tables import DEATHS, DEATHS_SCHEMA, ENTITY, KEY, POPULATION, VITALS, VITALS_SCHEMA, load_named
-from demopanel.sources.versioned import VersionedTables, replace_groups, upsert
 
 
 def publication_stream(
@@ -39,109 +37,37 @@ def publication_stream(
     return reader.parquet(folder)
 
 
-def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
-    """Process everything available now in micro-batches, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def _merge_current(tables: VersionedTables, batch: DataFrame, batch_id: int, schema: T.StructType) -> DataFrame:
-    """Write version batch_id of the current-rows table and return it as read back.
-
-    Only keys touched by the batch are re-picked: their stored row competes
-    with the new rows, and the latest publication wins.
-    """
-    prev = tables.latest(before=batch_id)
-    prev_current = tables.read("current", prev[0], schema) if prev else None
-    keys = batch.select(*KEY).distinct()
-    contenders = batch if prev_current is None else batch.unionByName(semi(prev_current, keys, KEY))
-    changed = current_rows(contenders)
-    return tables.write_table("current", batch_id, upsert(prev_current, changed, KEY))
-
-
-def _previous(tables: VersionedTables, batch_id: int, table: str, schema: T.StructType) -> DataFrame | None:
-    prev = tables.latest(before=batch_id)
-    return tables.read(table, prev[0], schema) if prev else None
-
-
-def _keyed_job(
+def _area_job(
     spark: SparkSession,
     landing: str,
     state_dir: str,
     schema: T.StructType,
-    result: str | None,
-    result_schema: T.StructType | None,
-    recompute: Callable[[DataFrame, DataFrame], DataFrame] | None,
-    group: list[str],
+    recompute: Callable[[DataFrame], DataFrame],
     files_per_batch: int | None,
 ) -> DataFrame:
-    tables = VersionedTables(spark, f"{state_dir}/tables")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            current = _merge_current(tables, batch, batch_id, schema)
-            if result is not None:
-                affected = batch.select(*group).distinct()
-                fresh = recompute(semi(current, affected, group), affected)
-                previous = _previous(tables, batch_id, result, result_schema)
-                tables.write_table(result, batch_id, replace_groups(previous, fresh, affected, group))
-            tables.commit(batch_id)
-        finally:
-            batch.unpersist()
-
-    run_until_caught_up(
-        publication_stream(spark, landing, schema, files_per_batch), f"{state_dir}/checkpoint", on_batch
+    return state.run_by_area(
+        spark,
+        publication_stream(spark, landing, schema, files_per_batch),
+        schema,
+        recompute,
+        f"{state_dir}/results",
+        f"{state_dir}/checkpoint",
     )
-    return tables.read_latest(result or "current", result_schema or schema)
-
-
-RATES_SCHEMA = T.StructType(
-    [
-        T.StructField("area_id", T.LongType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("death_rate", T.DoubleType()),
-    ]
-)
-INTERVALS_SCHEMA = T.StructType(
-    [
-        T.StructField("area_id", T.LongType()),
-        T.StructField("mean_life_expectancy", T.DoubleType()),
-        T.StructField("stddev_life_expectancy", T.DoubleType()),
-        T.StructField("sample_size", T.LongType()),
-        T.StructField("ci_lower", T.DoubleType()),
-        T.StructField("ci_upper", T.DoubleType()),
-    ]
-)
 
 
 def latest_figures(spark: SparkSession, landing: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Upsert streamed deaths rows into a table of the latest published row per area-year."""
-    return _keyed_job(spark, landing, state_dir, DEATHS_SCHEMA, None, None, None, list(KEY), files_per_batch)
+    """The latest published deaths row per area-year, kept up to date as rows stream in."""
+    return _area_job(spark, landing, state_dir, DEATHS_SCHEMA, lambda cur: cur, files_per_batch)
 
 
 def total_deaths(spark: SparkSession, landing: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Total deaths per area over current rows, kept up to date as deaths rows stream in.
-
-    Each area's current yearly figures live in the state store
-    (demopanel.streaming.state), so a batch costs work only for the areas it
-    carries; revised figures replace earlier ones.
-    """
-    stream = publication_stream(spark, landing, DEATHS_SCHEMA, files_per_batch)
-    return state.run_total_deaths(spark, stream, f"{state_dir}/totals_log", f"{state_dir}/checkpoint")
+    """Total deaths per area over current rows, kept up to date as deaths rows stream in."""
+    return _area_job(spark, landing, state_dir, DEATHS_SCHEMA, summaries.total_deaths, files_per_batch)
 
 
 def life_expectancy_ci(spark: SparkSession, landing: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Per-area life-expectancy interval, kept up to date as vitals rows stream in."""
-    return _keyed_job(
-        spark, landing, state_dir, VITALS_SCHEMA, "intervals", INTERVALS_SCHEMA,
-        lambda cur, _affected: summaries.life_expectancy_ci(cur), [ENTITY], files_per_batch,
-    )
+    return _area_job(spark, landing, state_dir, VITALS_SCHEMA, summaries.life_expectancy_ci, files_per_batch)
 
 
 def death_rate(
@@ -151,16 +77,14 @@ def death_rate(
 
     The population table is static: its current rows are computed once per
     run and checkpointed to the shared folder, then joined to each batch's
-    changed keys.
+    current rows of the touched areas.
     """
     population = current_rows(load_named(spark, source_dir, POPULATION)).checkpoint(eager=True)
 
-    def recompute(cur: DataFrame, _affected: DataFrame) -> DataFrame:
+    def recompute(cur: DataFrame) -> DataFrame:
         return rates.with_death_rate(cur, population).select(*KEY, "death_rate")
 
-    return _keyed_job(
-        spark, landing, state_dir, DEATHS_SCHEMA, "rates", RATES_SCHEMA, recompute, list(KEY), files_per_batch
-    )
+    return _area_job(spark, landing, state_dir, DEATHS_SCHEMA, recompute, files_per_batch)
 
 
 def non_numeric_quarantine(

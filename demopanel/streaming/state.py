@@ -1,26 +1,30 @@
-"""Per-area totals kept in Structured Streaming's state store.
+"""Current rows per area kept in Structured Streaming's state store.
 
 A streaming aggregation keyed by area keeps the set of distinct rows each
 area has published. A micro-batch updates only the areas whose rows it
-carries, and emits each such area's new total: its rows are sorted by year,
-newest publication, then smallest row (NULLs last, as in current_rows), the
-first row of each year is its current row, and the total sums their
-figures. A revised figure therefore replaces the earlier one, and a repeated
-row adds nothing. Everything runs in the JVM as built-in expressions.
-
-Each batch's emitted totals go to their own folder of a change log, named by
-batch id. A batch replayed after a failure rewrites the same folder with the
-same rows, so nothing is lost or counted twice. Reading the totals reduces
-the log to the latest entry per area. An area's state is bounded by the
-rows it publishes, whatever the size of its country.
+carries, and yields the current rows of each such area: its rows sorted by
+year, newest publication, then smallest row (NULLs last, as in
+current_rows), keeping the first row of each year. A revised figure
+therefore replaces the earlier one, and a repeated row adds nothing. The
+sorting and picking are built-in expressions, run in the JVM.
+
+A job then applies an ordinary batch plan to those current rows and writes
+the result for the touched areas to its own folder of a result log, named
+by batch id. A batch replayed after a failure rewrites the same folder with
+the same rows, so nothing is lost or counted twice. Reading the results
+keeps, for each area, the rows of its latest batch. An area's state is
+bounded by the rows it publishes, whatever the size of its country.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from demopanel.sources.tables import ENTITY, PERIOD, PUBLISHED
+from demopanel.sources.tables import ENTITY, KEY, PERIOD, PUBLISHED
 
 BATCH = "batch_id"
 
@@ -29,58 +33,64 @@ BATCH = "batch_id"
 _MICROS = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {PUBLISHED})"
 
 
-def _ranked_row() -> Column:
-    """A struct whose natural ascending order puts an area's current row of each year first."""
-    return F.struct(
-        F.col(PERIOD).alias("year"),
-        (-F.expr(_MICROS)).alias("newest_first"),
-        F.col("country_name").isNull().alias("country_missing"),
-        F.col("country_name").alias("country"),
-        F.col("total_deaths").isNull().alias("deaths_missing"),
-        F.col("total_deaths").alias("deaths"),
-        F.col("infant_deaths").isNull().alias("infant_missing"),
-        F.col("infant_deaths").alias("infant"),
-    )
-
+def _ranked_row(schema: T.StructType) -> Column:
+    """A struct whose natural ascending order puts an area's current row of each year first.
 
-# The first row of each year in the sorted set, then the sum of its figures,
-# NULL when no current row has one.
-_TOTAL_OF_CURRENT = """
-aggregate(
-  filter(array_sort(published), (r, i) -> i = 0 OR r.year != array_sort(published)[i - 1].year),
-  named_struct('total', CAST(0 AS DOUBLE), 'figures', CAST(0 AS BIGINT)),
-  (acc, r) -> named_struct(
-    'total', acc.total + coalesce(r.deaths, CAST(0 AS DOUBLE)),
-    'figures', acc.figures + IF(r.deaths IS NULL, 0, 1)),
-  acc -> IF(acc.figures = 0, CAST(NULL AS DOUBLE), acc.total))
-"""
+    Fields: the year, the negated publication time, then for each remaining
+    column in table order a missing flag and the value (so NULLs sort last),
+    and finally the whole row.
+    """
+    fields = [F.col(PERIOD).alias("period"), (-F.expr(_MICROS)).alias("newest_first")]
+    ties = [c for c in schema.names if c not in KEY and c != PUBLISHED]
+    for i, c in enumerate(ties):
+        fields += [F.col(c).isNull().alias(f"missing_{i}"), F.col(c).alias(f"value_{i}")]
+    fields.append(F.struct(*schema.names).alias("row"))
+    return F.struct(*fields)
 
 
-def total_deaths_updates(rows: DataFrame) -> DataFrame:
-    """Streaming totals per area (area_id, total_deaths), emitted in update mode for touched areas."""
+def current_rows_by_area(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Streaming (area_id, current): the current rows of each area a batch touches, in update mode."""
     keyed = rows.where(F.col(ENTITY).isNotNull() & F.col(PERIOD).isNotNull())
-    published = keyed.groupBy(ENTITY).agg(F.collect_set(_ranked_row()).alias("published"))
-    return published.select(ENTITY, F.expr(_TOTAL_OF_CURRENT).alias("total_deaths"))
+    published = keyed.groupBy(ENTITY).agg(F.collect_set(_ranked_row(schema)).alias("published"))
+    ordered = published.select(ENTITY, F.array_sort("published").alias("ordered"))
+    first_of_year = F.filter(
+        "ordered", lambda r, i: (i == 0) | (r["period"] != F.col("ordered")[i - 1]["period"])
+    )
+    return ordered.select(ENTITY, F.transform(first_of_year, lambda r: r["row"]).alias("current"))
+
 
+def latest_per_area(log: DataFrame) -> DataFrame:
+    """The logged rows of each area from its latest batch, without the batch id."""
+    last = log.groupBy(ENTITY).agg(F.max(BATCH).alias(BATCH))
+    return log.join(last, [ENTITY, BATCH], "left_semi").drop(BATCH)
 
-def latest_totals(log: DataFrame) -> DataFrame:
-    """area_id, total_deaths: the entry of each area from its latest batch."""
-    return log.groupBy(ENTITY).agg(F.max_by("total_deaths", BATCH).alias("total_deaths"))
 
+def run_by_area(
+    spark: SparkSession,
+    stream: DataFrame,
+    schema: T.StructType,
+    recompute: Callable[[DataFrame], DataFrame],
+    log_dir: str,
+    checkpoint: str,
+) -> DataFrame:
+    """Process everything available in `stream`; return the latest results per area.
 
-def run_total_deaths(spark: SparkSession, stream: DataFrame, log_dir: str, checkpoint: str) -> DataFrame:
-    """Process everything available in `stream`, logging changed totals to `log_dir`; return current totals."""
+    `recompute` maps the current rows of the touched areas (a batch
+    DataFrame with `schema`) to their results; each result row must carry
+    area_id.
+    """
 
-    def log_batch(updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{log_dir}/{BATCH}={batch_id}")
+    def on_batch(updates: DataFrame, batch_id: int) -> None:
+        current = updates.select(F.explode("current").alias("r")).select("r.*")
+        recompute(current).write.mode("overwrite").parquet(f"{log_dir}/{BATCH}={batch_id}")
 
     query = (
-        total_deaths_updates(stream)
+        current_rows_by_area(stream, schema)
         .writeStream.outputMode("update")
-        .foreachBatch(log_batch)
+        .foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return latest_totals(spark.read.parquet(log_dir))
+    return latest_per_area(spark.read.parquet(log_dir))
