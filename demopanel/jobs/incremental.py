@@ -1,13 +1,16 @@
 """Incremental refresh of the enriched deaths table, run after run.
 
 Each run reads only rows published after the last run's recorded
-publication time (a filter on reported_at that Parquet pushes down), merges
-them into the stored current rows of the three tables, and recomputes the
-enriched rows of the areas those rows touch: percentage changes and the
-area coefficient depend on a whole area, so an area is the unit of
-recomputation. Everything is written as version n of a versioned state
-folder and becomes visible only when the version is committed together
-with its publication time, so a run that stops midway is simply rerun.
+publication time (a filter on reported_at that Parquet pushes down). For the
+keys those rows touch, the new rows compete with the stored current rows,
+and the winners are logged as this run's version of each table
+(demopanel.sources.versioned). The enriched rows of the areas the new rows
+touch are then recomputed and logged too: percentage changes and the area
+coefficient depend on a whole area, so an area is the unit of
+recomputation. A run writes only what changed, and shuffles only the
+touched keys and areas. The version becomes visible only when it is
+committed together with its publication time, so a run that stops midway
+is simply rerun.
 """
 
 from __future__ import annotations
@@ -18,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demopanel.operators.current import current_rows
-from demopanel.operators.joins import semi
 from demopanel.plans.enrich import enrich_deaths
 from demopanel.sources.tables import (
     DEATHS,
@@ -30,9 +32,10 @@ from demopanel.sources.tables import (
     VITALS,
     load_named,
 )
-from demopanel.sources.versioned import VersionedTables, replace_groups, upsert
+from demopanel.sources.versioned import VersionedTables
 
 _TABLES = (POPULATION, DEATHS, VITALS)
+ENRICHED = "enriched"
 
 
 def _published_window(df: DataFrame, after: str | None, until: str | None) -> DataFrame:
@@ -58,6 +61,7 @@ def refresh_enriched_deaths(
     last = state.latest()
     version = 0 if last is None else last[0] + 1
     after = None if last is None else last[1]
+    schema = _enriched_schema(spark, source_dir)
 
     new_rows = {
         name: _published_window(load_named(spark, source_dir, name), after, published_until) for name in _TABLES
@@ -68,33 +72,29 @@ def refresh_enriched_deaths(
         seen = part if seen is None else seen.unionByName(part)
     latest_seen = seen.agg(F.max("t")).first()[0]
     if latest_seen is None:
-        return state.read_latest("enriched", _enriched_schema(spark, source_dir))
+        found = None if last is None else state.as_of(ENRICHED, last[0], schema, [ENTITY])
+        return spark.createDataFrame([], schema) if found is None else found
     mark = latest_seen.isoformat(sep=" ")
 
-    current = {}
-    for name in _TABLES:
-        prev = state.read(name, last[0], SCHEMAS[name]) if last else None
-        batch = new_rows[name]
-        keys = batch.select(*KEY).distinct()
-        contenders = batch if prev is None else batch.unionByName(semi(prev, keys, KEY))
-        current[name] = state.write_table(name, version, upsert(prev, current_rows(contenders), KEY))
-
     affected = None
     for df in new_rows.values():
         part = df.select(ENTITY)
         affected = part if affected is None else affected.unionByName(part)
     affected = affected.distinct()
 
-    def only_affected(df: DataFrame) -> DataFrame:
-        return semi(df, affected, [ENTITY])
+    current = {}
+    for name in _TABLES:
+        batch = new_rows[name]
+        keys = batch.select(*KEY).distinct()
+        stored = None if last is None else state.as_of(name, last[0], SCHEMAS[name], KEY, within=keys)
+        contenders = batch if stored is None else batch.unionByName(stored)
+        state.write_changes(name, version, current_rows(contenders))
+        current[name] = state.as_of(name, version, SCHEMAS[name], KEY, within=affected, on=[ENTITY])
 
-    fresh = enrich_deaths(
-        only_affected(current[DEATHS]), only_affected(current[POPULATION]), only_affected(current[VITALS])
-    )
-    prev_enriched = state.read("enriched", last[0], fresh.schema) if last else None
-    state.write_table("enriched", version, replace_groups(prev_enriched, fresh, affected, [ENTITY]))
+    fresh = enrich_deaths(current[DEATHS], current[POPULATION], current[VITALS])
+    state.write_changes(ENRICHED, version, fresh)
     state.commit(version, mark)
-    return state.read("enriched", version, fresh.schema)
+    return state.as_of(ENRICHED, version, schema, [ENTITY])
 
 
 def _enriched_schema(spark: SparkSession, source_dir: str):

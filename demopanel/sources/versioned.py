@@ -1,27 +1,31 @@
-"""Keyed tables kept as numbered versions on plain Parquet.
+"""Keyed tables kept as a log of numbered versions on plain Parquet.
 
-Parquet has no MERGE, so an upsert is copy-on-write: the new version is the
-previous one without the changed keys, plus the changed rows. Each version
-of each table is written to <base>/<table>/v=<n>; only after all of a
+Parquet has no MERGE. Instead of rewriting a table to change some keys,
+version n of a table holds only the rows that changed in it, under
+<base>/<table>/v=<n>. The table as of version n is, for each key, the rows
+of the newest version up to n that holds that key (merge on read), so a
+version costs a write of its changes, not of the table. Only after all of a
 version's tables are written is the version recorded in <base>/_commits.
-Readers use the newest recorded version, so a write that stops midway is
-never seen, and writing version n again (a replayed micro-batch, a rerun)
-rebuilds it from the newest version before n and gives the same rows.
+Readers never look past the version they ask for, and jobs ask for the
+newest recorded one, so a write that stops midway is never seen. Writing
+version n again (a rerun) replaces its folders.
 
 With a table format that supports MERGE (Delta Lake, Iceberg) the same
-jobs would MERGE changed keys into one table instead; see the README.
+jobs would MERGE the changed keys into one table instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demopanel.operators.joins import anti
+from demopanel.operators.joins import semi
+
+VERSION = "v"
 
 _COMMIT_SCHEMA = T.StructType(
     [
@@ -55,38 +59,50 @@ class VersionedTables:
         return None if row is None else (int(row["version"]), row["note"])
 
     def path(self, table: str, version: int) -> str:
-        return f"{self.base}/{table}/v={version}"
-
-    def read(self, table: str, version: int, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table, version))
+        return f"{self.base}/{table}/{VERSION}={version}"
 
-    def read_latest(self, table: str, schema: T.StructType) -> DataFrame:
-        """The table at the newest committed version, or an empty table before the first."""
-        found = self.latest()
-        if found is None:
-            return self.spark.createDataFrame([], schema)
-        return self.read(table, found[0], schema)
-
-    def write_table(self, table: str, version: int, df: DataFrame) -> DataFrame:
-        """Write one table of `version` (not yet visible) and return it as read back."""
-        df.write.mode("overwrite").parquet(self.path(table, version))
-        return self.read(table, version, df.schema)
+    def write_changes(self, table: str, version: int, changes: DataFrame) -> None:
+        """Write the changed rows of `table` in `version` (not visible until committed)."""
+        changes.write.mode("overwrite").parquet(self.path(table, version))
 
     def commit(self, version: int, note: str | None = None) -> None:
         """Record `version` as complete; call after all of its tables are written."""
         record = self.spark.createDataFrame([(version, note)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.base}/_commits")
 
-
-def upsert(previous: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """previous rows whose key is not in `changes`, plus all of `changes`."""
-    if previous is None:
-        return changes
-    return anti(previous, changes.select(*keys).distinct(), keys).unionByName(changes)
+    def log(self, table: str, upto: int, schema: T.StructType) -> DataFrame | None:
+        """Every logged row of `table` in versions up to `upto`, with its version in column v."""
+        with_version = T.StructType([*schema.fields, T.StructField(VERSION, T.LongType())])
+        try:
+            rows = self.spark.read.schema(with_version).parquet(f"{self.base}/{table}")
+        except AnalysisException:
+            return None
+        return rows.where(F.col(VERSION) <= upto)
+
+    def as_of(
+        self,
+        table: str,
+        upto: int,
+        schema: T.StructType,
+        keys: Sequence[str],
+        within: DataFrame | None = None,
+        on: Sequence[str] | None = None,
+    ) -> DataFrame | None:
+        """`table` as of version `upto`: for each key, the rows of the newest version holding it.
+
+        `within` restricts the result to rows matching it on `on` (default
+        `keys`) before any shuffle, so reading a few groups shuffles only
+        their rows.
+        """
+        rows = self.log(table, upto, schema)
+        if rows is None:
+            return None
+        if within is not None:
+            rows = semi(rows, within, list(on or keys))
+        return newest(rows, keys).select(*schema.names)
 
 
-def replace_groups(previous: DataFrame | None, recomputed: DataFrame, affected: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """previous rows outside the `affected` groups, plus the recomputed rows of those groups."""
-    if previous is None:
-        return recomputed
-    return anti(previous, affected.select(*keys).distinct(), keys).unionByName(recomputed)
+def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each key's greatest version."""
+    last = rows.groupBy(*keys).agg(F.max(VERSION).alias(VERSION))
+    return rows.join(last, [*keys, VERSION], "left_semi")

@@ -1,0 +1,40 @@
+"""Keyed tables as a version log: merge on read, and unrecorded versions stay hidden."""
+
+from __future__ import annotations
+
+from pyspark.sql import types as T
+
+from demopanel.sources.sinks import new_location
+from demopanel.sources.versioned import VersionedTables
+
+SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("x", T.StringType())])
+
+
+def _rows(df):
+    return sorted((r["k"], r["x"]) for r in df.collect())
+
+
+def test_newest_version_per_key_wins_and_unrecorded_versions_are_ignored(spark):
+    tables = VersionedTables(spark, new_location(spark, "test_versions"))
+    tables.write_changes("t", 0, spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA))
+    tables.commit(0)
+    tables.write_changes("t", 1, spark.createDataFrame([(2, "B"), (3, "c")], SCHEMA))
+    tables.commit(1)
+    # a run that stopped after writing: never recorded, so never read
+    tables.write_changes("t", 2, spark.createDataFrame([(1, "lost")], SCHEMA))
+    newest, _ = tables.latest()
+    assert newest == 1
+    assert _rows(tables.as_of("t", newest, SCHEMA, ["k"])) == [(1, "a"), (2, "B"), (3, "c")]
+    assert _rows(tables.as_of("t", 0, SCHEMA, ["k"])) == [(1, "a"), (2, "b")]
+    only = spark.createDataFrame([(2,)], "k long")
+    assert _rows(tables.as_of("t", newest, SCHEMA, ["k"], within=only)) == [(2, "B")]
+    # the rerun of version 2 replaces the stopped run's folder
+    tables.write_changes("t", 2, spark.createDataFrame([(1, "A")], SCHEMA))
+    tables.commit(2)
+    assert _rows(tables.as_of("t", 2, SCHEMA, ["k"])) == [(1, "A"), (2, "B"), (3, "c")]
+
+
+def test_missing_table_reads_as_none(spark):
+    tables = VersionedTables(spark, new_location(spark, "test_versions"))
+    assert tables.latest() is None
+    assert tables.as_of("t", 0, SCHEMA, ["k"]) is None
