@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,6 +103,15 @@ class VersionedTables:
 
 
 def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of each key's greatest version."""
-    last = rows.groupBy(*keys).agg(F.max(VERSION).alias(VERSION))
-    return rows.join(last, [*keys, VERSION], "left_semi")
+    """The rows of each key's greatest version.
+
+    One shuffle, on the first key (the area), which the per-area plans
+    downstream reuse; the other keys only refine the window within it.
+    """
+    w = Window.partitionBy(*keys)
+    return (
+        rows.repartition(keys[0])
+        .withColumn("_newest", F.max(VERSION).over(w))
+        .where(F.col(VERSION) == F.col("_newest"))
+        .drop("_newest")
+    )
