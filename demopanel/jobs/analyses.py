@@ -109,7 +109,7 @@ def recent_cumulative_death_rate(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def correlation_all_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The all-pairs coefficient per area, 0 or NULL by construction (question 6 as scripted)."""
+    """The all-pairs coefficient per area, 0 or NULL by construction (question 6, all-pairs form)."""
     return summaries.correlation_all_pairs(_pop(spark, source_dir), _deaths(spark, source_dir))
 
 
@@ -154,7 +154,7 @@ def deaths_pct_change(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Population change over deaths change per area-year (question 10 as scripted)."""
+    """Population change over deaths change per area-year (question 10, population over deaths)."""
     return changes.elasticity(_pop(spark, source_dir), _deaths(spark, source_dir), "population")
 
 
