@@ -10,7 +10,6 @@ every executor and a restarted driver can reach.
 from __future__ import annotations
 
 import contextlib
-import tempfile
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -25,20 +24,16 @@ class UnsafeWrite(ValueError):
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
-    When the setting is absent and Spark runs in local mode (tests, a
-    laptop), a fresh folder is created and set as the checkpoint folder. On
-    a cluster the setting is required, since a machine-local folder would
-    not survive the loss of that machine.
+    Where that is unset, a folder in the session's warehouse, which every
+    executor can reach too, becomes the checkpoint folder.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if found:
-        return found.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    local = tempfile.mkdtemp(prefix="demopanel-")
-    sc.setCheckpointDir(local)
-    return (sc.getCheckpointDir() or local).rstrip("/")
+    found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not found:
+        found = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
+    return found.rstrip("/")
 
 
 def new_location(spark: SparkSession, name: str) -> str:
