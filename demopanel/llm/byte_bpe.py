@@ -87,7 +87,7 @@ def _processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
 
 
 @functools.lru_cache(maxsize=2)
-def _token_bytes(model: bytes) -> pa.Array:
+def token_bytes(model: bytes) -> pa.Array:
     pieces = _processor(model)
     return pa.array([as_bytes(pieces.id_to_piece(i)) for i in range(pieces.get_piece_size() - 1)], pa.large_binary())
 
@@ -105,7 +105,7 @@ def encode_batch(model: bytes, texts: pa.Array) -> pa.ListArray:
 def decode_batch(model: bytes, ids: pa.ListArray) -> pa.Array:
     """The bytes that each list of ids stands for; null gives null."""
     first, last = ids.offsets[0].as_py(), ids.offsets[-1].as_py()
-    tokens = _token_bytes(model).take(ids.values.slice(first, last - first))
+    tokens = token_bytes(model).take(ids.values.slice(first, last - first))
     edges = np.frombuffer(tokens.buffers()[1], np.int64)[np.asarray(ids.offsets) - first] if len(tokens) else np.zeros(len(ids) + 1, np.int64)
     joined = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(edges), tokens.buffers()[2]])
     return pc.if_else(ids.is_valid(), joined, None).cast(pa.binary())

@@ -57,6 +57,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         keyed.where("_key not like 'alone %'").groupBy("_key")
         .agg(best.alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
     )
+    # Written first, so that Spark can split the join where one group has many of the rows.
+    groups = save_and_reload(groups, new_location(docs.sparkSession, "text_groups"))
     found = keyed.join(groups, "_key", "left").withColumns({
         "keep_id": F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")),
         "group_size": F.coalesce("group_size", F.lit(1).cast("bigint")),

@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demopanel.llm import byte_bpe, exact, packing, private_data, quality, simhash
+from demopanel.llm import (
+    byte_bpe, exact, language, licenses, packing, private_data, quality, simhash, token_counts, vectors,
+)
 
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
 SEQUENCE_TOKENS, END_ID = 1024, 2
+LEAST_COSINE = 0.93
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -89,3 +92,29 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.sha2(exact.without_white_space(F.col("text")), 256).alias("text_sha256")
     found = exact.exact_duplicates(_read(spark, folder, "documents").select("doc_id", "text", digest))
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicts the language of all documents; those of one fold in four teach nothing and serve as a test."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text", F.col("lang").alias("label"))
+    counts = language.fit(docs.where(_fold(4) != 2))
+    found = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), language.language(F.col("text"), spark, counts).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Finds known licences and licence notices in all documents."""
+    return licenses.find_licenses(_read(spark, folder, "documents"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups all vectors of equal label that are linked by a cosine of 0.93 or more."""
+    return vectors.near_duplicate_vectors(_read(spark, folder, "embeddings"), LEAST_COSINE)
+
+
+def tokens_per_line(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of each line of all documents, each document being encoded as a whole."""
+    bpe = byte_bpe.ByteBpe(spark, _tokenizer_file("byte_bpe_50k.tiktoken"))
+    lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
+    counts = token_counts.tokens_per_part(bpe, lines, "\n")
+    return _read(spark, folder, "documents").select("doc_id", F.posexplode(counts).alias("line", "n_tokens"))

@@ -8,7 +8,7 @@ encoded in one go.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 import regex
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES_AT_ONCE = 100_000
+PIECES_AT_ONCE = 50_000
+BYTES_AT_ONCE = 8_000_000
 
 _PIECES = regex.compile(SPLIT_PATTERN)
 _SPACE = 0x20
@@ -112,11 +113,25 @@ def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary, np.asarray(words.indices.take(at)).astype(np.int64), begins
 
 
+def by_size(texts: pa.Array, most: int = BYTES_AT_ONCE) -> Iterator[pa.Array]:
+    """The texts in their order, in parts of about `most` bytes, so that a batch takes bounded memory."""
+    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0)).astype(np.int64)
+    part = (np.cumsum(sizes) - sizes) // most
+    edges = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(texts)]
+    for start, end in zip(edges, edges[1:]):
+        yield texts.slice(start, end - start)
+
+
 def encode_texts(texts: pa.Array, encode_pieces: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
     """The ids of each text, list<int32>; null counts as empty.
 
     `encode_pieces` gives the ids for a list of matches of the split pattern.
     """
+    parts = [_encode_part(part, encode_pieces) for part in by_size(texts)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
+def _encode_part(texts: pa.Array, encode_pieces: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
     data, ends = utf8(texts)
     if not len(data):
         return _lists(np.zeros(len(texts), np.int64), pa.array([], pa.int32()))
