@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demopanel.llm.sampling import sample_per_label
-from demopanel.llm.words import distinct_words, utf8
+from demopanel.llm.words import by_size, distinct_words, utf8
 
 BUCKET_BITS = 17
 NGRAMS = (3, 4)
 REPEATED = 1 << BUCKET_BITS  # the feature of a repeated word has the row after all buckets
 WORDS_AT_ONCE = 50_000
+TRAINING_BYTES_AT_ONCE = 1_000_000
 
 _OPEN, _CLOSE, _NOTHING = (pa.scalar(x, pa.large_string()) for x in ("<", ">", ""))
 _BASE, _SPREAD = 257, 0x9E3779B97F4A7C15  # of a polynomial hash modulo 2**64 and of its spread over the buckets
@@ -61,19 +62,20 @@ def _repeats(at: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return again
 
 
-def _features_of_texts(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+def _features_of_texts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text the distinct features and the share of each."""
-    words, at, begins = distinct_words(texts)
-    parts = list(word_features(words)) or [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    ids, owner = (np.concatenate(x) for x in zip(*parts))
-    edges = np.append(0, np.cumsum(np.bincount(owner, minlength=len(words))))
-    of_word = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids[np.argsort(owner, kind="stable")]))
-    again, found = _repeats(at, begins), []
-    for start, end in zip(begins[:-1], begins[1:]):
-        own = np.asarray(of_word.take(pa.array(at[start:end])).flatten())
-        ids, counts = np.unique(np.append(own, np.full(again[start:end].sum(), REPEATED)), return_counts=True)
-        found.append((ids.astype(np.int64), (counts / max(1, counts.sum())).astype(np.float32)))
-    return found
+    for part in by_size(texts, TRAINING_BYTES_AT_ONCE):
+        words, at, begins = distinct_words(part)
+        parts = list(word_features(words)) or [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        ids, owner = (np.concatenate(x).astype(np.int32) for x in zip(*parts))
+        edges = np.append(0, np.cumsum(np.bincount(owner, minlength=len(words))))
+        of_word = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids[np.argsort(owner, kind="stable")]))
+        again = _repeats(at, begins)
+        for start, end in zip(begins[:-1], begins[1:]):
+            own = np.asarray(of_word.take(pa.array(at[start:end])).flatten())
+            repeated = np.full(again[start:end].sum(), REPEATED, np.int32)
+            found, counts = np.unique(np.append(own, repeated), return_counts=True)
+            yield found, (counts / max(1, counts.sum())).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,7 @@ def train(texts: list[str], labels: list[int], dimensions: int = 8, epochs: int
     random = np.random.default_rng(0)
     vectors = random.uniform(-1 / dimensions, 1 / dimensions, (REPEATED + 1, dimensions)).astype(np.float32)
     layer = np.zeros((2, dimensions), np.float32)
-    features = _features_of_texts(pa.array(texts, pa.string()))
+    features = list(_features_of_texts(pa.array(texts, pa.string())))
     steps = [i for _ in range(epochs) for i in random.permutation(len(texts))]
     for step, i in enumerate(steps):
         ids, shares = features[i]
