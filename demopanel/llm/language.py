@@ -77,7 +77,7 @@ class Model:
             shorter = chances[self.node[seen[often]]]
             self.node[seen[often]] = len(chances) + np.arange(often.sum())
             chances = np.concatenate([chances, _with_escapes(count, shorter, bytes_per_symbol)])
-        self.bits = -np.log2(np.maximum(chances, 1e-30)).reshape(-1, len(languages))
+        self.bits = -np.log2(np.maximum(chances, 1e-30)).reshape(len(chances) * self.symbols, len(languages))
 
     def _digit(self, codes: np.ndarray, back: int) -> np.ndarray:
         return self.symbol[(codes >> np.uint32(8 * back)) & np.uint32(255)]
