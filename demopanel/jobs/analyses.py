@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demopanel.operators.current import current_rows
 from demopanel.operators.joins import join_panels
 from demopanel.operators.ranking import extremes, top_per_group
-from demopanel.plans import changes, rates, summaries, trends
+from demopanel.plans import balance, changes, rates, summaries, trends
 from demopanel.sources.tables import DEATHS, ENTITY, KEY, PERIOD, POPULATION, VITALS, load_named
 
 # How many years count as "recent" in the report (its last 50 years).
@@ -269,3 +269,22 @@ def extremes_deaths_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten largest and ten smallest deaths changes (question 9)."""
     return extremes(deaths_pct_change(spark, source_dir), "deaths_pct_change", list(KEY), EXTREMES_K)
 
+
+def country_growth_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Growth rate per country and year from the summed counts of its areas."""
+    return balance.country_growth_rate(_pop(spark, source_dir), _deaths(spark, source_dir), _vitals(spark, source_dir))
+
+
+def population_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported population of each area-year against what births, deaths and migration lead to expect."""
+    return balance.population_balance(_pop(spark, source_dir), _deaths(spark, source_dir), _vitals(spark, source_dir))
+
+
+def complete_population_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An unbroken yearly population series for each area."""
+    return balance.complete_population_series(_pop(spark, source_dir))
+
+
+def death_rate_rank_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each area's rank by under-one death rate in its country changed from its first to its last year."""
+    return balance.death_rate_rank_shift(_pop(spark, source_dir), _deaths(spark, source_dir))

@@ -14,9 +14,10 @@ from demopanel.jobs.panel_sql import (
     POP_CHANGE,
     PREVIEW_RATE,
     STORED_RATE,
+    mean2,
     num,
     pct,
-    round2,
+    mean2, round2,
     with_ctes,
 )
 
@@ -117,7 +118,7 @@ CORRELATION_BY_COUNTRY_SQL = _pearson_sql("d.country_name", "WHERE n > 0")
 
 def _interval_sql(group: str) -> str:
     agg = (
-        f"agg AS (SELECT {group}, {round2('CAST(avg(CAST(life_expectancy AS DECIMAL(38,10))) AS DOUBLE)')} AS m, {round2('stddev_samp(life_expectancy)')} AS s, "
+        f"agg AS (SELECT {group}, {mean2('life_expectancy')} AS m, {round2('stddev_samp(life_expectancy)')} AS s, "
         f"count(life_expectancy) AS n FROM cur_vitals GROUP BY {group})"
     )
     return with_ctes(CURRENT_VITALS, agg) + (

@@ -15,6 +15,7 @@ is simply rerun.
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,21 +61,19 @@ def refresh_enriched_deaths(
     state = VersionedTables(spark, state_dir)
     last = state.latest()
     version = 0 if last is None else last[0] + 1
-    after = None if last is None else last[1]
+    marks = {} if last is None else json.loads(last[1])
     schema = _enriched_schema(spark, source_dir)
 
     new_rows = {
-        name: _published_window(load_named(spark, source_dir, name), after, published_until) for name in _TABLES
+        name: _published_window(load_named(spark, source_dir, name), marks.get(name), published_until)
+        for name in _TABLES
     }
-    seen = None
-    for df in new_rows.values():
-        part = df.select(F.max(PUBLISHED).alias("t"))
-        seen = part if seen is None else seen.unionByName(part)
-    latest_seen = seen.agg(F.max("t")).first()[0]
-    if latest_seen is None:
+    # Each table has its own mark: files of one may land long after those of another.
+    seen = {name: df.agg(F.max(PUBLISHED)).first()[0] for name, df in new_rows.items()}
+    if not any(seen.values()):
         found = None if last is None else state.as_of(ENRICHED, last[0], schema, [ENTITY])
         return spark.createDataFrame([], schema) if found is None else found
-    mark = latest_seen.isoformat(sep=" ")
+    marks |= {name: latest.isoformat(sep=" ") for name, latest in seen.items() if latest is not None}
 
     affected = None
     for df in new_rows.values():
@@ -93,7 +92,7 @@ def refresh_enriched_deaths(
 
     fresh = enrich_deaths(current[DEATHS], current[POPULATION], current[VITALS])
     state.write_changes(ENRICHED, version, fresh)
-    state.commit(version, mark)
+    state.commit(version, json.dumps(marks))
     return state.as_of(ENRICHED, version, schema, [ENTITY])
 
 

@@ -23,6 +23,12 @@ def round2(x: str) -> str:
     return f"(round(({x}) * 100.0) / 100.0 + 0.0)"
 
 
+def mean2(x: str) -> str:
+    """SQL average to two decimals, computed in whole numbers of 10^-10: halves, such as 75.445, go away from zero."""
+    total, count = f"sum(CAST(round({x} * 1e10) AS HUGEINT))", f"count({x}) * 100000000"
+    return f"(sign({total}) * ((2 * abs({total}) + {count}) // nullif(2 * {count}, 0)) / 100.0)"
+
+
 def pct(x: str, p: str) -> str:
     """SQL percentage change of x against p; NULL when p is 0 or either is NULL."""
     return f"(({x} - {p}) / NULLIF({p}, 0) * 100.0 + 0.0)"

@@ -7,6 +7,8 @@ result a caller sees is the durable copy. Source tables are never written.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -14,7 +16,7 @@ from demopanel.operators.columns import add_column as add_typed_column
 from demopanel.operators.columns import drop_columns
 from demopanel.operators.current import current_rows as reduce_to_current
 from demopanel.plans import changes, enrich, rates
-from demopanel.sources.sinks import materialize, new_location, save_and_reload, shared_dir, staged
+from demopanel.sources.sinks import materialize, new_location, save_and_reload, staged
 from demopanel.sources.tables import DEATHS, POPULATION, VITALS, load_named
 
 
@@ -49,7 +51,7 @@ def current_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def staged_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Population changes staged once as a temporary table, read back, then unstaged."""
     pct = changes.population_pct_change(_current(spark, source_dir, POPULATION))
-    with staged(pct, "staged_population_change") as t:
+    with staged(pct, f"staged_population_change_{uuid.uuid4().hex}") as t:
         return t.select(*pct.columns)
 
 
@@ -75,12 +77,11 @@ def enrich_deaths_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def persist_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write the enriched deaths table to `target` and return it as read back.
 
-    The default target is one fixed location under the shared folder, so a
-    second run replaces the first copy (the write is refused if the plan
-    reads the target).
+    The default target is a new location under the shared folder for each run,
+    so that earlier results stay readable; an existing target is refused.
     """
-    target = target or f"{shared_dir(spark)}/demopanel/persisted/enriched_deaths"
-    return save_and_reload(enriched_deaths(spark, source_dir), target, mode="overwrite")
+    target = target or new_location(spark, "persisted_enriched_deaths")
+    return save_and_reload(enriched_deaths(spark, source_dir), target)
 
 
 def enrich_population_table(spark: SparkSession, source_dir: str) -> DataFrame:

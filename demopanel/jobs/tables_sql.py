@@ -10,6 +10,7 @@ from demopanel.jobs.panel_sql import (
     DEATHS_CHANGE,
     POP_CHANGE,
     STORED_RATE,
+    mean2,
     num,
     pct,
     round2,
@@ -76,7 +77,7 @@ ENRICH_POPULATION_TABLE_SQL = with_ctes(CURRENT_POPULATION, POP_CHANGE) + (
 
 ENRICH_VITALS_TABLE_SQL = with_ctes(
     CURRENT_VITALS,
-    f"agg AS (SELECT area_id, {round2('CAST(avg(CAST(life_expectancy AS DECIMAL(38,10))) AS DOUBLE)')} AS m, {round2('stddev_samp(life_expectancy)')} AS s, "
+    f"agg AS (SELECT area_id, {mean2('life_expectancy')} AS m, {round2('stddev_samp(life_expectancy)')} AS s, "
     "count(life_expectancy) AS n FROM cur_vitals GROUP BY area_id)",
     f"lab AS (SELECT area_id, CASE WHEN n > 1 THEN {number_text(round2('m - 1.96 * s / sqrt(n)'))} || ' to ' || "
     f"{number_text(round2('m + 1.96 * s / sqrt(n)'))} END AS life_expectancy_ci FROM agg)",

@@ -88,15 +88,15 @@ def cross_pair_pearson(left: DataFrame, right: DataFrame, entity: str, x: str, y
     return mom.select(entity, r.alias("pearson_r"))
 
 
-def exact_mean(value: str):
-    """Average computed in decimal arithmetic (10 decimal places), returned as DOUBLE.
+def exact_mean(value: str, scale: int):
+    """Average computed and rounded in decimal arithmetic, halves away from zero, returned as DOUBLE.
 
     A floating-point sum depends on the order in which partitions are
     combined, which can move a mean that sits exactly on a rounding half to
-    either side. The decimal sum is exact, so the mean is the double nearest
-    the true average, whatever the partitioning.
+    either side, and the double nearest to 75.445 lies below it. The decimal sum
+    is exact, so 75.445 becomes 75.45 whatever the partitioning.
     """
-    return F.avg(F.col(value).cast("decimal(38,10)")).cast("double")
+    return F.round(F.avg(F.col(value).cast("decimal(28,10)")), scale).cast("double")
 
 
 def mean_interval(
@@ -115,7 +115,7 @@ def mean_interval(
     below two values, and so are the bounds.
     """
     agg = df.groupBy(*_list(group)).agg(
-        round_half_away(exact_mean(value), scale).alias(f"mean_{prefix}"),
+        exact_mean(value, scale).alias(f"mean_{prefix}"),
         round_half_away(F.stddev_samp(value), scale).alias(f"stddev_{prefix}"),
         F.count(value).alias("sample_size"),
     )

@@ -81,7 +81,8 @@ def unmatched_panel_keys(population: DataFrame, deaths: DataFrame, vitals: DataF
     union = marks(population, "in_population").unionByName(marks(deaths, "in_deaths")).unionByName(
         marks(vitals, "in_vitals")
     )
-    present = union.groupBy(*KEY).agg(*[F.bool_or(f).alias(f) for f in flags])
+    # Dealt anew: the three parts may each be partitioned by area, but not alike once small partitions are merged.
+    present = union.repartition(*KEY).groupBy(*KEY).agg(*[F.bool_or(f).alias(f) for f in flags])
     return present.where(~(F.col("in_population") & F.col("in_deaths") & F.col("in_vitals")))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demopanel.functions.numeric import plus_zero, safe_ratio, to_double
-from demopanel.operators.joins import join_panels
+from demopanel.operators.joins import join_panels, semi
 from demopanel.operators.stats import cross_pair_moments, cross_pair_pearson, interval_label, mean_interval, pearson
 from demopanel.plans.rates import PER_THOUSAND
 from demopanel.sources.tables import ENTITY, KEY, PERIOD
@@ -20,7 +20,7 @@ from demopanel.sources.tables import ENTITY, KEY, PERIOD
 # Quantile sketches keep a relative rank error of 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 # Target relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+SKETCH_BITS = 14
 
 
 def last_periods(df: DataFrame, n: int, reference: DataFrame | None = None, period: str = PERIOD) -> DataFrame:
@@ -73,8 +73,14 @@ def _same_year_pairs(population: DataFrame, deaths: DataFrame, carry=()) -> Data
 
 
 def correlation_by_year(population: DataFrame, deaths: DataFrame) -> DataFrame:
-    """area_id, n_pairs, pearson_r of population and deaths in the same year."""
-    return pearson(_same_year_pairs(population, deaths), ENTITY, "total_population", "total_deaths")
+    """area_id, n_pairs, pearson_r of population and deaths in the same year, for areas that both tables have.
+
+    An area whose tables share no year has no pairs.
+    """
+    figures = population.select(*KEY, "total_population").join(deaths.select(*KEY, "total_deaths"), list(KEY), "full")
+    found = pearson(figures, ENTITY, "total_population", "total_deaths")
+    # Which tables have an area can't be told from its figures, which may be NULL.
+    return semi(semi(found, population, [ENTITY]), deaths, [ENTITY])
 
 
 def correlation_by_country(population: DataFrame, deaths: DataFrame) -> DataFrame:
@@ -157,10 +163,10 @@ def approx_death_rate_quantiles(rates: DataFrame) -> DataFrame:
 
 
 def approx_distinct_areas_by_country(deaths_raw: DataFrame) -> DataFrame:
-    """country_name, row_count (exact) and approx_areas (HyperLogLog++ estimate)."""
+    """country_name, row_count (exact) and approx_areas (a HyperLogLog sketch; the error is about 1% at most)."""
     return deaths_raw.groupBy("country_name").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct(ENTITY, DISTINCT_RSD).alias("approx_areas"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(ENTITY, SKETCH_BITS)).alias("approx_areas"),
     )
 
 

@@ -35,6 +35,12 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
+def _none_if_missing(error: AnalysisException) -> None:
+    """None for a path that isn't there yet; any other error is raised again."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 class VersionedTables:
     """A set of keyed Parquet tables that advance together, one version at a time."""
 
@@ -45,8 +51,8 @@ class VersionedTables:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.base}/_commits")
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            return _none_if_missing(error)
 
     def latest(self, before: int | None = None) -> tuple[int, str | None] | None:
         """(version, note) of the newest committed version, optionally below `before`."""
@@ -75,8 +81,8 @@ class VersionedTables:
         with_version = T.StructType([*schema.fields, T.StructField(VERSION, T.LongType())])
         try:
             rows = self.spark.read.schema(with_version).parquet(f"{self.base}/{table}")
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            return _none_if_missing(error)
         return rows.where(F.col(VERSION) <= upto)
 
     def as_of(

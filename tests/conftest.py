@@ -13,6 +13,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd; taken from TEST_DATA_DIR."""
     return os.environ["TEST_DATA_DIR"]
@@ -30,15 +31,15 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf_small() -> str:
-    return f"{data_root()}/sf0.01"
+def sf_small(data_root) -> str:
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def sf_tiny() -> str:
-    return f"{data_root()}/sf0.001"
+def sf_tiny(data_root) -> str:
+    return f"{data_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return f"{data_root()}/odd"
+def odd_dir(data_root) -> str:
+    return f"{data_root}/odd"

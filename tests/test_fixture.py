@@ -117,3 +117,19 @@ def test_extremes_order_and_ties(fx):
     assert len(both) == 10
     lowest = [r["area_id"] for r in sorted(both, key=lambda r: r["rank"]) if r["side"] == "lowest"]
     assert lowest == [3, 6, 4, 1, 2]
+
+
+def test_correlation_lists_areas_without_a_common_year(spark):
+    from demopanel.plans.summaries import correlation_by_year
+
+    population = spark.createDataFrame([(1, 2000, 5.0), (2, 2000, 5.0), (3, 2000, 1.0)], "area_id bigint, year int, total_population double")
+    deaths = spark.createDataFrame([(1, 2001, 5.0), (2, 2000, 5.0)], "area_id bigint, year int, total_deaths double")
+    found = {r.area_id: (r.n_pairs, r.pearson_r) for r in correlation_by_year(population, deaths).collect()}
+    assert found == {1: (0, None), 2: (1, None)}
+
+
+def test_means_on_an_exact_half_are_rounded_away_from_zero(spark):
+    from demopanel.operators.stats import exact_mean
+
+    values = spark.createDataFrame([(75.44,), (75.45,)], "x double")
+    assert values.agg(exact_mean("x", 2)).first()[0] == 75.45

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows, duck_connection
 
-from demopanel.jobs import analyses, analyses_sql, quality, quality_sql, tables, tables_sql
+from demopanel.jobs import analyses, analyses_sql, balance_sql, quality, quality_sql, tables, tables_sql
 
 A, Q, T = analyses, quality, tables
-AS, QS, TS = analyses_sql, quality_sql, tables_sql
+AS, BS, QS, TS = analyses_sql, balance_sql, quality_sql, tables_sql
 K2 = ["area_id", "year"]
 
 CASES = [
@@ -49,6 +49,10 @@ CASES = [
     (A.extremes_life_expectancy, AS.EXTREMES_LIFE_EXPECTANCY_SQL, ["side", "rank"]),
     (A.extremes_population_change, AS.EXTREMES_POPULATION_CHANGE_SQL, ["side", "rank"]),
     (A.extremes_deaths_change, AS.EXTREMES_DEATHS_CHANGE_SQL, ["side", "rank"]),
+    (A.country_growth_rate, BS.COUNTRY_GROWTH_RATE_SQL, ["country_name", "year"]),
+    (A.population_balance, BS.POPULATION_BALANCE_SQL, K2),
+    (A.complete_population_series, BS.COMPLETE_POPULATION_SERIES_SQL, K2),
+    (A.death_rate_rank_shift, BS.DEATH_RATE_RANK_SHIFT_SQL, ["area_id"]),
     (T.table_scan, TS.TABLE_SCAN_SQL, None),
     (T.add_column, TS.ADD_COLUMN_SQL, None),
     (T.drop_column, TS.DROP_COLUMN_SQL, None),
@@ -74,9 +78,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, job, sql, key, sample):
-    from conftest import data_root
-
-    source = f"{data_root()}/{sample}"
+def test_job_matches_reference_sql(spark, data_root, job, sql, key, sample):
+    source = f"{data_root}/{sample}"
     expected = duck_connection(source).execute(sql).df()
     assert_same_rows(job(spark, source), expected, key)

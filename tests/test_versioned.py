@@ -38,3 +38,25 @@ def test_missing_table_reads_as_none(spark):
     tables = VersionedTables(spark, new_location(spark, "test_versions"))
     assert tables.latest() is None
     assert tables.as_of("t", 0, SCHEMA, ["k"]) is None
+
+
+def test_refresh_takes_rows_of_a_table_that_lands_late(spark, sf_tiny, tmp_path):
+    """The deaths published late in one run must still be read in the next."""
+    from datetime import datetime
+
+    from demopanel.jobs.incremental import refresh_enriched_deaths
+    from demopanel.jobs.tables import enriched_deaths
+    from demopanel.sources.tables import DEATHS, POPULATION, VITALS
+
+    landing = str(tmp_path / "landing")
+    for name in (POPULATION, VITALS, DEATHS):
+        table = spark.read.parquet(f"{sf_tiny}/{name}.parquet")
+        early = table.where(table.reported_at < datetime(2000, 1, 1)) if name == DEATHS else table
+        early.write.parquet(f"{landing}/{name}.parquet")
+    refresh_enriched_deaths(spark, landing, str(tmp_path / "state")).count()
+    table = spark.read.parquet(f"{sf_tiny}/{DEATHS}.parquet")
+    table.where(table.reported_at >= datetime(2000, 1, 1)).write.mode("append").parquet(f"{landing}/{DEATHS}.parquet")
+    found = refresh_enriched_deaths(spark, landing, str(tmp_path / "state"))
+    expected = enriched_deaths(spark, sf_tiny)
+    assert found.count() == expected.count()
+    assert found.exceptAll(expected.select(*found.columns)).count() == 0
