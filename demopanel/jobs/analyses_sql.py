@@ -14,10 +14,11 @@ from demopanel.jobs.panel_sql import (
     POP_CHANGE,
     PREVIEW_RATE,
     STORED_RATE,
+    decimal2,
     mean2,
     num,
     pct,
-    mean2, round2,
+    round2,
     with_ctes,
 )
 
@@ -118,12 +119,12 @@ CORRELATION_BY_COUNTRY_SQL = _pearson_sql("d.country_name", "WHERE n > 0")
 
 def _interval_sql(group: str) -> str:
     agg = (
-        f"agg AS (SELECT {group}, {mean2('life_expectancy')} AS m, {round2('stddev_samp(life_expectancy)')} AS s, "
+        f"agg AS (SELECT {group}, {mean2('life_expectancy')} AS m, {decimal2('stddev_samp(life_expectancy)')} AS s, "
         f"count(life_expectancy) AS n FROM cur_vitals GROUP BY {group})"
     )
     return with_ctes(CURRENT_VITALS, agg) + (
         f"SELECT {group}, m AS mean_life_expectancy, s AS stddev_life_expectancy, n AS sample_size, "
-        f"{round2('m - 1.96 * s / sqrt(n)')} AS ci_lower, {round2('m + 1.96 * s / sqrt(n)')} AS ci_upper FROM agg"
+        f"{decimal2('m - 1.96 * s / sqrt(n)')} AS ci_lower, {decimal2('m + 1.96 * s / sqrt(n)')} AS ci_upper FROM agg"
     )
 
 

@@ -23,6 +23,11 @@ def round2(x: str) -> str:
     return f"(round(({x}) * 100.0) / 100.0 + 0.0)"
 
 
+def decimal2(x: str) -> str:
+    """SQL rounding to two decimals as a decimal: 75.445 gives 75.45, though its double lies below."""
+    return f"CAST(round(CAST({x} AS DECIMAL(28, 10)), 2) AS DOUBLE)"
+
+
 def mean2(x: str) -> str:
     """SQL average to two decimals, computed in whole numbers of 10^-10: halves, such as 75.445, go away from zero."""
     total, count = f"sum(CAST(round({x} * 1e10) AS HUGEINT))", f"count({x}) * 100000000"

@@ -10,10 +10,10 @@ from demopanel.jobs.panel_sql import (
     DEATHS_CHANGE,
     POP_CHANGE,
     STORED_RATE,
+    decimal2,
     mean2,
     num,
     pct,
-    round2,
     with_ctes,
 )
 
@@ -77,13 +77,28 @@ ENRICH_POPULATION_TABLE_SQL = with_ctes(CURRENT_POPULATION, POP_CHANGE) + (
 
 ENRICH_VITALS_TABLE_SQL = with_ctes(
     CURRENT_VITALS,
-    f"agg AS (SELECT area_id, {mean2('life_expectancy')} AS m, {round2('stddev_samp(life_expectancy)')} AS s, "
+    f"agg AS (SELECT area_id, {mean2('life_expectancy')} AS m, {decimal2('stddev_samp(life_expectancy)')} AS s, "
     "count(life_expectancy) AS n FROM cur_vitals GROUP BY area_id)",
-    f"lab AS (SELECT area_id, CASE WHEN n > 1 THEN {number_text(round2('m - 1.96 * s / sqrt(n)'))} || ' to ' || "
-    f"{number_text(round2('m + 1.96 * s / sqrt(n)'))} END AS life_expectancy_ci FROM agg)",
+    f"lab AS (SELECT area_id, CASE WHEN n > 1 THEN {number_text(decimal2('m - 1.96 * s / sqrt(n)'))} || ' to ' || "
+    f"{number_text(decimal2('m + 1.96 * s / sqrt(n)'))} END AS life_expectancy_ci FROM agg)",
 ) + (
     "SELECT v.area_id, v.country_name, v.year, v.birth_rate, v.net_migration, v.life_expectancy, "
     "v.fertility_rate, v.reported_at, l.life_expectancy_ci FROM cur_vitals v LEFT JOIN lab l USING (area_id)"
 )
 
 STREAM_DEATH_RATE_SQL = "WITH s AS (" + STORE_DEATH_RATE_SQL + ") SELECT area_id, year, death_rate FROM s"
+
+# The enriched deaths of all rows against those of the rows published before 2015.
+_EARLIER_TABLES = ", ".join(
+    f"{t} AS (SELECT * FROM main.{t} WHERE reported_at < TIMESTAMP '2015-01-01')"
+    for t in ("population_demography", "deaths_demography", "life_fertility_migration")
+)
+STORED_VERSION_CHANGES_SQL = (
+    f"WITH new AS ({ENRICH_DEATHS_TABLE_SQL}), "
+    f"old AS (WITH {_EARLIER_TABLES} SELECT * FROM ({ENRICH_DEATHS_TABLE_SQL})) "
+    "SELECT area_id, year, CASE WHEN old.area_id IS NULL THEN 'new' ELSE 'revised' END AS change, "
+    "old.total_deaths AS old_total_deaths, new.total_deaths AS new_total_deaths, "
+    "old.death_rate AS old_death_rate, new.death_rate AS new_death_rate "
+    "FROM new LEFT JOIN old USING (area_id, year) WHERE old.area_id IS NULL "
+    "OR old.total_deaths IS DISTINCT FROM new.total_deaths OR old.death_rate IS DISTINCT FROM new.death_rate"
+)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demopanel.functions.numeric import number_to_text, round_half_away
@@ -88,17 +88,45 @@ def cross_pair_pearson(left: DataFrame, right: DataFrame, entity: str, x: str, y
     return mom.select(entity, r.alias("pearson_r"))
 
 
-def exact_mean(value: str, scale: int):
+def round_decimal(value: Column, scale: int) -> Column:
+    """Round as decimals are rounded on paper, halves away from zero, and return a DOUBLE.
+
+    The double nearest to 75.445 lies below it, so rounding the double would
+    give 75.44. Ten decimals are enough to see 75.445 for what it is.
+    """
+    return F.round(value.cast("decimal(28,10)"), scale).cast("double")
+
+
+def exact_mean(value: str, scale: int) -> Column:
     """Average computed and rounded in decimal arithmetic, halves away from zero, returned as DOUBLE.
 
     A floating-point sum depends on the order in which partitions are
     combined, which can move a mean that sits exactly on a rounding half to
-    either side, and the double nearest to 75.445 lies below it. The decimal sum
-    is exact, so 75.445 becomes 75.45 whatever the partitioning.
+    either side. The decimal sum is exact, whatever the partitioning.
     """
     return F.round(F.avg(F.col(value).cast("decimal(28,10)")), scale).cast("double")
 
 
+def mean_interval_aggregates(value: str, prefix: str = "life_expectancy", scale: int = 2) -> list[Column]:
+    """Aggregates for with_interval_bounds: rounded mean and sample standard deviation, and the number of values."""
+    return [
+        exact_mean(value, scale).alias(f"mean_{prefix}"),
+        round_decimal(F.stddev_samp(value), scale).alias(f"stddev_{prefix}"),
+        F.count(value).alias("sample_size"),
+    ]
+
+
+def with_interval_bounds(
+    df: DataFrame, z: float = 1.96, prefix: str = "life_expectancy", scale: int = 2
+) -> DataFrame:
+    """Append ci_lower and ci_upper, computed from the rounded mean and standard deviation and then rounded."""
+    mean = F.col(f"mean_{prefix}")
+    half = F.lit(z) * F.col(f"stddev_{prefix}") / F.sqrt(F.col("sample_size").cast("double"))
+    return df.withColumn("ci_lower", round_decimal(mean - half, scale)).withColumn(
+        "ci_upper", round_decimal(mean + half, scale)
+    )
+
+
 def mean_interval(
     df: DataFrame,
     group: str | Sequence[str],
@@ -109,21 +137,14 @@ def mean_interval(
 ) -> DataFrame:
     """Per group: rounded mean and sample standard deviation, count and z-interval.
 
-    The mean is exact (see exact_mean). Mean and standard deviation are rounded first and the bounds are computed
-    from the rounded figures, then rounded themselves; this matches how the
-    figures are published. sample_size counts non-NULL values; stddev is NULL
-    below two values, and so are the bounds.
+    The mean is exact (see exact_mean). Mean and standard deviation are
+    rounded first and the bounds are computed from the rounded figures, then
+    rounded themselves; this matches how the figures are published.
+    sample_size counts non-NULL values; stddev is NULL below two values, and
+    so are the bounds.
     """
-    agg = df.groupBy(*_list(group)).agg(
-        exact_mean(value, scale).alias(f"mean_{prefix}"),
-        round_half_away(F.stddev_samp(value), scale).alias(f"stddev_{prefix}"),
-        F.count(value).alias("sample_size"),
-    )
-    mean, sd, n = F.col(f"mean_{prefix}"), F.col(f"stddev_{prefix}"), F.col("sample_size")
-    half = F.lit(z) * sd / F.sqrt(n.cast("double"))
-    return agg.withColumn("ci_lower", round_half_away(mean - half, scale)).withColumn(
-        "ci_upper", round_half_away(mean + half, scale)
-    )
+    found = df.groupBy(*_list(group)).agg(*mean_interval_aggregates(value, prefix, scale))
+    return with_interval_bounds(found, z, prefix, scale)
 
 
 def interval_label(intervals: DataFrame, group: str | Sequence[str], out: str = "life_expectancy_ci") -> DataFrame:

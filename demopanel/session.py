@@ -34,14 +34,22 @@ def apply_recommended(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "demopanel") -> SparkSession:
-    """A local-mode session with the recommended settings, for development and tests."""
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "demopanel", warehouse: str | None = None
+) -> SparkSession:
+    """A local-mode session with the recommended settings, for development and tests.
+
+    `warehouse` is the folder for stored tables (default: Spark's own, in the
+    working directory).
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
+    if warehouse:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse)
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()

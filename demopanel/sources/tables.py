@@ -71,6 +71,9 @@ class Panels(NamedTuple):
     deaths: DataFrame
     vitals: DataFrame
 
+    def by_table_name(self) -> dict[str, DataFrame]:
+        return {POPULATION: self.population, DEATHS: self.deaths, VITALS: self.vitals}
+
 
 def table_path(source_dir: str, name: str) -> str:
     """Location of table `name` inside a folder of Parquet tables."""

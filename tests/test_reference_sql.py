@@ -5,7 +5,17 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows, duck_connection
 
-from demopanel.jobs import analyses, analyses_sql, balance_sql, quality, quality_sql, tables, tables_sql
+from demopanel.jobs import (
+    analyses,
+    analyses_sql,
+    balance_sql,
+    demography,
+    demography_sql,
+    quality,
+    quality_sql,
+    tables,
+    tables_sql,
+)
 
 A, Q, T = analyses, quality, tables
 AS, BS, QS, TS = analyses_sql, balance_sql, quality_sql, tables_sql
@@ -53,6 +63,10 @@ CASES = [
     (A.population_balance, BS.POPULATION_BALANCE_SQL, K2),
     (A.complete_population_series, BS.COMPLETE_POPULATION_SERIES_SQL, K2),
     (A.death_rate_rank_shift, BS.DEATH_RATE_RANK_SHIFT_SQL, ["area_id"]),
+    (demography.build_demography_panel, demography_sql.DEMOGRAPHY_PANEL_SQL, K2),
+    (demography.country_report, demography_sql.COUNTRY_REPORT_SQL, ["country_name"]),
+    (demography.growth_drivers, demography_sql.GROWTH_DRIVERS_SQL, ["country_name"]),
+    (T.reopen_stored_versions, TS.STORED_VERSION_CHANGES_SQL, K2),
     (T.table_scan, TS.TABLE_SCAN_SQL, None),
     (T.add_column, TS.ADD_COLUMN_SQL, None),
     (T.drop_column, TS.DROP_COLUMN_SQL, None),
