@@ -215,10 +215,8 @@ def approx_life_expectancy_median(spark: SparkSession, source_dir: str) -> DataF
 
 def top_area_death_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three areas with the highest death rate in each country and year."""
-    d = _deaths(spark, source_dir)
-    dr = rates.death_rate(_pop(spark, source_dir), d)
-    labelled = dr.join(d.select(*KEY, "country_name"), list(KEY), "inner")
-    top = top_per_group(labelled, ["country_name", PERIOD], "death_rate", [ENTITY], TOP_AREAS_K)
+    rated = rates.death_rate(_pop(spark, source_dir), _deaths(spark, source_dir), carry=["country_name"])
+    top = top_per_group(rated, ["country_name", PERIOD], "death_rate", [ENTITY], TOP_AREAS_K)
     return top.select("country_name", PERIOD, "rank", ENTITY, "death_rate")
 
 

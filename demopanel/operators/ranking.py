@@ -14,18 +14,23 @@ def extremes(df: DataFrame, metric: str, keys: Sequence[str], k: int = 10) -> Da
     """The k rows with the greatest and the k with the smallest non-NULL metric.
 
     Output: side ('highest' or 'lowest'), rank 1..k, the keys and the metric.
-    Equal values are ordered by the keys, ascending. Each side is an ordered
-    limit, which Spark runs as a per-partition top-k merged in one task, so
-    only k rows per partition ever leave their executor.
+    Equal values are ordered by the keys, ascending. The metric is computed
+    once: each row stands for election on both sides, and Spark drops all but
+    the first k rows per side of every partition before it shuffles.
     """
-    cand = df.where(F.col(metric).isNotNull()).select(*keys, plus_zero(metric).alias(metric))
-    by_keys = [F.col(c).asc() for c in keys]
-    sides = []
-    for side, order in (("highest", F.col(metric).desc()), ("lowest", F.col(metric).asc())):
-        top = cand.orderBy(order, *by_keys).limit(k)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(order, *by_keys)))
-        sides.append(ranked.select(F.lit(side).alias("side"), F.col("rank").cast("int"), *keys, metric))
-    return sides[0].unionByName(sides[1])
+    value = F.col(metric)
+    sides = F.array(
+        F.struct(F.lit("highest").alias("side"), (-value).alias("order")),
+        F.struct(F.lit("lowest").alias("side"), value.alias("order")),
+    )
+    rows = df.where(value.isNotNull()).select(*keys, plus_zero(metric).alias(metric))
+    place = F.row_number().over(Window.partitionBy("side").orderBy("order", *keys))
+    return (
+        rows.select(F.inline(sides), *keys, metric)
+        .withColumn("rank", place.cast("int"))
+        .where(F.col("rank") <= k)
+        .select("side", "rank", *keys, metric)
+    )
 
 
 def top_per_group(

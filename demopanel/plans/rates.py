@@ -13,6 +13,8 @@ The death rate is under-one deaths per 1,000 people. It exists in two forms:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,22 +25,22 @@ from demopanel.sources.tables import KEY
 PER_THOUSAND = 1000.0
 
 
-def death_rate(population: DataFrame, deaths: DataFrame) -> DataFrame:
+def death_rate(population: DataFrame, deaths: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Under-one deaths per 1,000 people for keys present in both tables.
 
     Output: area_id, year, infant_deaths (text as stored), total_population,
     death_rate. 0 when either figure is missing or not a number; NULL when
-    the population is 0.
+    the population is 0. `carry` names further deaths columns to return first.
     """
     pairs = join_panels(
-        deaths.select(*KEY, "infant_deaths"), population.select(*KEY, "total_population")
+        deaths.select(*KEY, *carry, "infant_deaths"), population.select(*KEY, "total_population")
     )
     infant, pop = to_double("infant_deaths"), F.col("total_population")
     rate = F.when(
         infant.isNotNull() & pop.isNotNull(),
         plus_zero(safe_ratio(infant, pop) * F.lit(PER_THOUSAND)),
     ).otherwise(F.lit(0.0))
-    return pairs.select(*KEY, "infant_deaths", "total_population", rate.alias("death_rate"))
+    return pairs.select(*carry, *KEY, "infant_deaths", "total_population", rate.alias("death_rate"))
 
 
 def stored_death_rate_expr(infant_text: str = "infant_deaths", population: str = "total_population"):

@@ -76,16 +76,14 @@ def save_and_reload(df: DataFrame, target: str, mode: str = "errorifexists") ->
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared checkpoint folder and read it from there.
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute `df` once into a new table in the shared folder and read it from there.
 
-    For an intermediate that several parts of a job read: without it each
-    part would recompute it (Spark reuses an exchange only between identical
-    subplans). The checkpoint also cuts the lineage, so a lost executor costs
-    a re-read, not a recomputation. Partitioning is kept.
+    For an intermediate that many parts of a job read: each part then scans
+    only the columns it needs. A lost executor costs a re-read, not a
+    recomputation.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return save_and_reload(df, new_location(df.sparkSession, name))
 
 
 @contextlib.contextmanager

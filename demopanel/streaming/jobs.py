@@ -1,13 +1,12 @@
 """Structured Streaming jobs that keep results current as figures are published.
 
 Each job reads a folder of Parquet files as a file stream (new files are
-new publications) and processes it in micro-batches. Progress lives in a
-streaming checkpoint, so a restarted job resumes after the last finished
-batch. The keyed jobs keep each area's published rows in the state store
-(demopanel.streaming.state): a batch costs work only for the areas it
-carries, and their results are recomputed by the same plans the batch jobs
-use. No watermark drops late rows: a figure published years after its year
-replaces the stored one when it is the latest publication.
+new publications) and takes in what has arrived since its last run.
+Progress lives in a streaming checkpoint, so a restarted job resumes after
+the last finished batch. The keyed jobs merge the new rows into a table of
+current figures (demopanel.streaming.upsert) and return the batch plans'
+results over it. No watermark drops late rows: a figure published years
+after its year replaces the stored one when it is the latest publication.
 
 The append-only quarantine uses the Parquet file sink directly; its own
 metadata log gives exactly-once output.
@@ -15,8 +14,6 @@ metadata log gives exactly-once output.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,67 +21,45 @@ from pyspark.sql import types as T
 from demopanel.operators.current import current_rows
 from demopanel.plans import quality, rates, summaries
 from demopanel.sources.tables import DEATHS, DEATHS_SCHEMA, KEY, POPULATION, VITALS, VITALS_SCHEMA, load_named
-from demopanel.streaming import state
+from demopanel.streaming.upsert import merge_publications
+
+# New files are taken in batches of about this size, however many files there are.
+BATCH_BYTES = 64 * 1024**3
 
 
 def publication_stream(
-    spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """A folder of Parquet files read as a stream of publications with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def _area_job(
-    spark: SparkSession,
-    landing: str,
-    state_dir: str,
-    schema: T.StructType,
-    recompute: Callable[[DataFrame], DataFrame],
-    files_per_batch: int | None,
-) -> DataFrame:
-    return state.run_by_area(
-        spark,
-        publication_stream(spark, landing, schema, files_per_batch),
-        schema,
-        recompute,
-        f"{state_dir}/results",
-        f"{state_dir}/checkpoint",
-    )
+def _current(spark: SparkSession, landing: str, state_dir: str, schema: T.StructType, batch_bytes: int) -> DataFrame:
+    return merge_publications(publication_stream(spark, landing, schema, batch_bytes), schema, state_dir)
 
 
-def latest_figures(spark: SparkSession, landing: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def latest_figures(spark: SparkSession, landing: str, state_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The latest published deaths row per area-year, kept up to date as rows stream in."""
-    return _area_job(spark, landing, state_dir, DEATHS_SCHEMA, lambda cur: cur, files_per_batch)
+    return _current(spark, landing, state_dir, DEATHS_SCHEMA, batch_bytes)
 
 
-def total_deaths(spark: SparkSession, landing: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def total_deaths(spark: SparkSession, landing: str, state_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Total deaths per area over current rows, kept up to date as deaths rows stream in."""
-    return _area_job(spark, landing, state_dir, DEATHS_SCHEMA, summaries.total_deaths, files_per_batch)
+    return summaries.total_deaths(_current(spark, landing, state_dir, DEATHS_SCHEMA, batch_bytes))
 
 
-def life_expectancy_ci(spark: SparkSession, landing: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def life_expectancy_ci(spark: SparkSession, landing: str, state_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Per-area life-expectancy interval, kept up to date as vitals rows stream in."""
-    return _area_job(spark, landing, state_dir, VITALS_SCHEMA, summaries.life_expectancy_ci, files_per_batch)
+    return summaries.life_expectancy_ci(_current(spark, landing, state_dir, VITALS_SCHEMA, batch_bytes))
 
 
 def death_rate(
-    spark: SparkSession, landing: str, state_dir: str, source_dir: str, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, state_dir: str, source_dir: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Stored death rate per area-year, kept up to date as deaths rows stream in.
-
-    The population table is static: its current rows are computed once per
-    run and checkpointed to the shared folder, then joined to each batch's
-    current rows of the touched areas.
-    """
-    population = current_rows(load_named(spark, source_dir, POPULATION)).checkpoint(eager=True)
-
-    def recompute(cur: DataFrame) -> DataFrame:
-        return rates.with_death_rate(cur, population).select(*KEY, "death_rate")
-
-    return _area_job(spark, landing, state_dir, DEATHS_SCHEMA, recompute, files_per_batch)
+    """Stored death rate per area-year against a finished population table, kept up to date as deaths rows stream in."""
+    deaths = _current(spark, landing, state_dir, DEATHS_SCHEMA, batch_bytes)
+    population = current_rows(load_named(spark, source_dir, POPULATION))
+    return rates.with_death_rate(deaths, population).select(*KEY, "death_rate")
 
 
 def non_numeric_quarantine(
@@ -93,12 +68,12 @@ def non_numeric_quarantine(
     vitals_landing: str,
     quarantine: str,
     checkpoint: str,
-    files_per_batch: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Append text measures that are not finite numbers, from both streams, to a quarantine table."""
     streams = {
-        DEATHS: publication_stream(spark, deaths_landing, DEATHS_SCHEMA, files_per_batch),
-        VITALS: publication_stream(spark, vitals_landing, VITALS_SCHEMA, files_per_batch),
+        DEATHS: publication_stream(spark, deaths_landing, DEATHS_SCHEMA, batch_bytes),
+        VITALS: publication_stream(spark, vitals_landing, VITALS_SCHEMA, batch_bytes),
     }
     out = quality.non_numeric_values(streams)
     query = (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from fixture import panels
+from pyspark.sql import functions as F
 
 from demopanel.operators.ranking import extremes
 from demopanel.plans import changes, enrich, rates, summaries
@@ -133,3 +134,49 @@ def test_means_on_an_exact_half_are_rounded_away_from_zero(spark):
 
     values = spark.createDataFrame([(75.44,), (75.45,)], "x double")
     assert values.agg(exact_mean("x", 2)).first()[0] == 75.45
+
+
+def test_typed_panel_has_one_country_spelling_per_area(fx):
+    from demopanel.plans.panel import demography_panel
+    from demopanel.sources.tables import Panels
+
+    pop, deaths, vitals = fx
+    # Made-up spellings: ALPHA is in four of twelve rows; DELTA and Delta are equally frequent.
+    pop = pop.withColumn("country_name", F.when(F.col("area_id") == 1, "ALPHA").otherwise(F.col("country_name")))
+    deaths = deaths.withColumn("country_name", F.when(F.expr("area_id = 4 and year = 2000"), "DELTA").otherwise(F.col("country_name")))
+    rows = by_key(
+        demography_panel(Panels(pop, deaths, vitals)),
+        "country_name", "area_name", "total_population", "total_deaths", "infant_deaths", "birth_rate", "life_expectancy",
+    )
+    assert len(rows) == 13
+    assert rows[(1, 2000)] == ("Alpha", "Alpha area", 1000.0, 10.0, 4.0, 20.0, 70.0)
+    assert rows[(2, 2000)] == ("Beta", "Beta area", 800.0, 40.0, None, 10.0, 60.0)
+    assert rows[(4, 2001)] == ("DELTA", None, None, 14.0, None, None, None)
+
+
+def test_country_report_and_growth_drivers(fx):
+    from demopanel.plans.panel import country_report, demography_panel, growth_drivers
+    from demopanel.sources.tables import Panels
+
+    panel = demography_panel(Panels(*fx))
+    report = {r["country_name"]: tuple(r)[1:] for r in country_report(panel, F.lit(2003), 4).collect()}
+    # 18 under-one deaths among 6,750 people; population 1,000 to 2,500 and deaths 10 to 30
+    assert report["Alpha"] == (70.0, pytest.approx(18 / 6750 * 1000), 71.5, 70.24, 72.76, 150.0, 200.0, pytest.approx(4 / 3))
+    assert report["Delta"] == (21.0, None, None, None, None, None, None, 0.0)
+    drivers = {r["country_name"]: tuple(r)[1:] for r in growth_drivers(panel).collect()}
+    assert drivers["Gamma"] == (1, None, None, None)
+    assert drivers["Alpha"][0] == 4 and sum(drivers["Alpha"][1:]) == pytest.approx(1, abs=2e-4)
+
+
+def test_report_gives_interval_bounds_and_deaths_over_population(spark, fx, tmp_path):
+    from demopanel.jobs.report import demography_report
+    from demopanel.sources.tables import SCHEMAS
+
+    for name, df in zip(SCHEMAS, fx):
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = demography_report(spark, str(tmp_path), k=2).collect()
+    found = {(r["question"], r["side"], r["rank"]): r for r in rows if r["rank"]}
+    mean = found[7, "highest", 2]
+    assert (mean["area_id"], mean["value"], mean["ci_lower"], mean["ci_upper"]) == (1, 71.5, 70.24, 72.76)
+    ratio = found[10, "highest", 1]
+    assert (ratio["area_id"], ratio["year"], ratio["value"]) == (1, 2003, 4.0)

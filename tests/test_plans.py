@@ -6,8 +6,8 @@ from demopanel.jobs import analyses, tables
 
 
 def _physical(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    df.collect()  # runs this very plan; a write would plan anew
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _optimized(df) -> str:
@@ -50,3 +50,13 @@ def test_country_totals_combine_before_the_shuffle(spark, sf_small):
 def test_top_areas_limit_before_the_shuffle(spark, sf_small):
     plan = _physical(analyses.top_area_death_rates(spark, sf_small))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_enriched_deaths_read_and_shuffle_each_table_once(spark, sf_small):
+    plan = _physical(tables.enriched_deaths(spark, sf_small))
+    assert plan.count("FileScan") == 3, plan
+
+
+def test_rankings_compute_their_metric_once(spark, sf_small):
+    plan = _physical(analyses.extremes_death_rate(spark, sf_small))
+    assert plan.count("FileScan") == 2 and plan.count("Join") == 1, plan
