@@ -10,7 +10,7 @@ coefficient depend on a whole area, so an area is the unit of
 recomputation. A run writes only what changed, and shuffles only the
 touched keys and areas. The version becomes visible only when it is
 committed together with its publication time, so a run that stops midway
-is simply rerun.
+is simply rerun. Tables whose changes have piled up are then written whole.
 """
 
 from __future__ import annotations
@@ -93,7 +93,8 @@ def refresh_enriched_deaths(
     fresh = enrich_deaths(current[DEATHS], current[POPULATION], current[VITALS])
     state.write_changes(ENRICHED, version, fresh)
     state.commit(version, json.dumps(marks))
-    return state.as_of(ENRICHED, version, schema, [ENTITY])
+    state.fold({name: (SCHEMAS[name], KEY) for name in _TABLES} | {ENRICHED: (schema, [ENTITY])})
+    return state.as_of(ENRICHED, state.latest()[0], schema, [ENTITY])
 
 
 def _enriched_schema(spark: SparkSession, source_dir: str):

@@ -10,13 +10,19 @@ Readers never look past the version they ask for, and jobs ask for the
 newest recorded one, so a write that stops midway is never seen. Writing
 version n again (a rerun) replaces its folders.
 
+Once the changes logged since a table was last written whole outnumber its
+rows, `fold` writes it whole again, as a version of its own. Readers start from
+the newest whole version, so they scan at most about twice the table, and
+folding at most doubles what is written.
+
 With a table format that supports MERGE (Delta Lake, Iceberg) the same
 jobs would MERGE the changed keys into one table instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +37,7 @@ _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("note", T.StringType()),
+        T.StructField("whole", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -47,6 +54,7 @@ class VersionedTables:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
+        self._foldings = None
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -71,19 +79,48 @@ class VersionedTables:
         """Write the changed rows of `table` in `version` (not visible until committed)."""
         changes.write.mode("overwrite").parquet(self.path(table, version))
 
-    def commit(self, version: int, note: str | None = None) -> None:
-        """Record `version` as complete; call after all of its tables are written."""
-        record = self.spark.createDataFrame([(version, note)], _COMMIT_SCHEMA)
+    def commit(self, version: int, note: str | None = None, whole: Sequence[str] = ()) -> None:
+        """Record `version` as complete, with the tables it holds whole; call after all of its tables are written."""
+        record = self.spark.createDataFrame([(version, note, list(whole))], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.base}/_commits")
+        self._foldings = None
+
+    def _last_whole(self, table: str, upto: int) -> int:
+        """The newest version up to `upto` that holds `table` whole; 0 if none was folded."""
+        if self._foldings is None:
+            commits = self._commits()
+            # Few rows: a table must double its log to be folded again.
+            self._foldings = [] if commits is None else commits.where("size(whole) > 0").select("version", "whole").collect()
+        return max((version for version, whole in self._foldings if table in whole and version <= upto), default=0)
+
+    def fold(self, tables: Mapping[str, tuple[T.StructType, Sequence[str]]]) -> None:
+        """Write each table whole, as one further version, whose changes have come to outnumber its rows.
+
+        `tables` gives each table's schema and the keys by which its versions
+        replace each other. Call right after a commit.
+        """
+        version, note = self.latest()
+        logged = [
+            self.log(table, version, schema).select(
+                F.lit(table).alias("table"), F.when(F.col(VERSION) > self._last_whole(table, version), 1).otherwise(-1).alias("change")
+            )
+            for table, (schema, _) in tables.items()
+        ]
+        grown = reduce(DataFrame.union, logged).groupBy("table").agg(F.sum("change").alias("excess")).where("excess > 0")
+        folded = [row["table"] for row in grown.collect()]
+        for table in folded:
+            self.write_changes(table, version + 1, self.as_of(table, version, *tables[table]))
+        if folded:
+            self.commit(version + 1, note, folded)
 
     def log(self, table: str, upto: int, schema: T.StructType) -> DataFrame | None:
-        """Every logged row of `table` in versions up to `upto`, with its version in column v."""
+        """The rows of `table` logged since it was last whole, up to version `upto`, with their version in column v."""
         with_version = T.StructType([*schema.fields, T.StructField(VERSION, T.LongType())])
         try:
             rows = self.spark.read.schema(with_version).parquet(f"{self.base}/{table}")
         except AnalysisException as error:
             return _none_if_missing(error)
-        return rows.where(F.col(VERSION) <= upto)
+        return rows.where(F.col(VERSION).between(self._last_whole(table, upto), upto))
 
     def as_of(
         self,

@@ -34,6 +34,19 @@ def test_newest_version_per_key_wins_and_unrecorded_versions_are_ignored(spark):
     assert _rows(tables.as_of("t", 2, SCHEMA, ["k"])) == [(1, "A"), (2, "B"), (3, "c")]
 
 
+def test_reading_stays_within_twice_the_table_however_many_versions(spark, tmp_path):
+    tables = VersionedTables(spark, str(tmp_path))
+    for run in range(8):
+        version = 0 if run == 0 else tables.latest()[0] + 1
+        tables.write_changes("t", version, spark.createDataFrame([(k, f"run {run}") for k in range(3 - run % 2)], SCHEMA))
+        tables.commit(version, f"note {run}")
+        tables.fold({"t": (SCHEMA, ["k"])})
+        newest, note = tables.latest()
+        assert note == f"note {run}"
+        assert tables.log("t", newest, SCHEMA).count() <= 6
+    assert _rows(tables.as_of("t", newest, SCHEMA, ["k"])) == [(0, "run 7"), (1, "run 7"), (2, "run 6")]
+
+
 def test_missing_table_reads_as_none(spark):
     tables = VersionedTables(spark, new_location(spark, "test_versions"))
     assert tables.latest() is None
