@@ -51,7 +51,7 @@ TOTAL_DEATHS_SQL = with_ctes(CURRENT_DEATHS) + (
 )
 
 CUMULATIVE_BIRTH_RATE_SQL = with_ctes(CURRENT_VITALS) + (
-    f"SELECT area_id, sum({num('birth_rate')}) AS cumulative_birth_rate FROM cur_vitals GROUP BY area_id"
+    f"SELECT area_id, round(sum({num('birth_rate')}), 9) AS cumulative_birth_rate FROM cur_vitals GROUP BY area_id"
 )
 
 CUMULATIVE_DEATH_RATE_SQL = with_ctes(CURRENT_POPULATION, CURRENT_DEATHS, STORED_RATE) + (
@@ -65,7 +65,7 @@ RECENT_TOTAL_DEATHS_SQL = with_ctes(CURRENT_DEATHS) + (
 )
 
 RECENT_CUMULATIVE_BIRTH_RATE_SQL = with_ctes(CURRENT_VITALS) + (
-    f"SELECT area_id, sum({num('birth_rate')}) AS cumulative_birth_rate FROM cur_vitals "
+    f"SELECT area_id, round(sum({num('birth_rate')}), 9) AS cumulative_birth_rate FROM cur_vitals "
     "WHERE year > (SELECT max(year) FROM cur_vitals) - 50 GROUP BY area_id"
 )
 

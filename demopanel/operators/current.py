@@ -49,8 +49,3 @@ def current_rows(
         .where(F.col("_pick") == 1)
         .drop("_pick")
     )
-
-
-def current_panels(panels, entity: str = ENTITY, period: str = PERIOD, published: str = PUBLISHED):
-    """Apply current_rows to each of a Panels tuple."""
-    return type(panels)(*(current_rows(t, entity, period, published) for t in panels))

@@ -26,28 +26,7 @@ def semi(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.join(keys_df.select(*keys), list(keys), "left_semi").select(*df.columns)
 
 
-def anti(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of `df` whose key does not appear in `keys_df`, columns in `df`'s order."""
-    return df.join(keys_df.select(*keys), list(keys), "left_anti").select(*df.columns)
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence) -> DataFrame:
     """One row per key: the first under `order_by` (an explicit order, never file order)."""
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn("_first", F.row_number().over(w)).where("_first = 1").drop("_first")
-
-
-def lookup(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    values: Sequence[str],
-) -> DataFrame:
-    """Attach `values` from `right` to every `left` row; NULL where no key matches.
-
-    When `right` repeats a key, the smallest value wins (NULLs last), so the
-    row count of `left` never changes.
-    """
-    order = [F.col(v).asc_nulls_last() for v in values]
-    one = first_per_key(right.select(*keys, *values), keys, order)
-    return left.join(one, list(keys), "left")

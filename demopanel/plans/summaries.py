@@ -46,8 +46,13 @@ def total_deaths(deaths: DataFrame) -> DataFrame:
 
 
 def cumulative_birth_rate(vitals: DataFrame) -> DataFrame:
-    """area_id, cumulative_birth_rate: plain sum of yearly birth rates that are numbers."""
-    return area_total(vitals, to_double("birth_rate"), "cumulative_birth_rate")
+    """area_id, cumulative_birth_rate: plain sum of yearly birth rates that are numbers.
+
+    The rates have few decimals. Rounding to nine removes what adding them as
+    doubles leaves behind, so that areas of equal totals rank as equal.
+    """
+    sums = area_total(vitals, to_double("birth_rate"), "cumulative_birth_rate")
+    return sums.withColumn("cumulative_birth_rate", F.round("cumulative_birth_rate", 9))
 
 
 def cumulative_death_rate(deaths_with_rate: DataFrame) -> DataFrame:

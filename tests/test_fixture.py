@@ -180,3 +180,9 @@ def test_report_gives_interval_bounds_and_deaths_over_population(spark, fx, tmp_
     assert (mean["area_id"], mean["value"], mean["ci_lower"], mean["ci_upper"]) == (1, 71.5, 70.24, 72.76)
     ratio = found[10, "highest", 1]
     assert (ratio["area_id"], ratio["year"], ratio["value"]) == (1, 2003, 4.0)
+
+
+def test_equal_totals_of_birth_rates_are_equal_whatever_their_order(spark):
+    rates_given = [(1, "0.1"), (1, "0.2"), (1, "0.3"), (2, "0.3"), (2, "0.2"), (2, "0.1"), (3, "0.6")]
+    vitals = spark.createDataFrame(rates_given, "area_id bigint, birth_rate string").coalesce(1)
+    assert {r["cumulative_birth_rate"] for r in summaries.cumulative_birth_rate(vitals).collect()} == {0.6}
