@@ -34,7 +34,6 @@ SPELLINGS = [
     ("wilful", "willful"),
     ("whilst", "while"),
     ("cheque", "check"),
-    ("favor", "favour"),
 ]
 
 
