@@ -1,11 +1,16 @@
-"""Near-duplicate vectors by sorted projection passes.
-
-In each pass the vectors are sorted by the signs of their projections on random
-directions, and each is compared with the next few. Close vectors agree in most
-signs, so in some pass they stand close together. Pairs that are similar enough
-are united across passes into components. How many links a vector has is then
-counted within its component: where the angles to the component's mean prove a
-pair similar it isn't compared, only the others are.
+"""Near-duplicate vectors by comparing all pairs, in buckets where a label is large.
+
+All vectors of a label are compared with each other, unless there are so many
+that this takes longer than comparing them in buckets. Then each pass puts those
+into a bucket whose projections on random directions have the same signs, and
+compares all pairs of a bucket. How likely two vectors share a bucket depends on
+their angle alone, so enough passes are made, whatever the label's size and
+however its vectors lie, to find a pair at the limit with a chance of 1 - MISSED;
+closer pairs are missed more rarely.
+
+Similar pairs are united across passes into components. How many links a vector
+has is then counted within its component: where the angles to the component's
+mean prove a pair similar it isn't compared, only the others are.
 """
 
 from __future__ import annotations
@@ -21,8 +26,12 @@ from pyspark.sql import functions as F
 from demopanel.llm.components import connected_components
 from demopanel.sources.sinks import new_location, save_and_reload
 
-PASSES, WINDOW, SIGNS = 16, 16, 48
-_SIGNED = "pass int, label string, signs bigint, member bigint, embedding array<double>"
+MISSED = 0.001
+COMPARED_WHOLE = 1 << 17
+BLOCK_NUMBERS = 1 << 20  # vectors are compared in blocks of so many numbers
+PRODUCTS = 1 << 21  # cosines held at once
+COPYING = 4096  # putting a vector into a bucket is taken to cost as much as so many comparisons
+_SIGNED = "label string, size int, pass int, signs bigint, member bigint, embedding array<double>"
 _ROUNDING = 1e-7  # angles this close to the limit are compared, not inferred
 
 
@@ -30,67 +39,99 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return np.asarray(lists.flatten()).reshape(len(lists), -1)
 
 
-def _signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each vector once per pass, with the signs of its projections as a number."""
-    for batch in batches:
-        sizes = np.asarray(batch["embedding"].value_lengths())
-        for size in np.unique(sizes):
-            rows = batch.filter(pa.array(sizes == size))
-            random = np.random.default_rng(int(size))
-            for number in range(PASSES):
-                positive = _matrix(rows["embedding"]) @ random.standard_normal((size, SIGNS)) > 0
-                signs = positive @ (1 << np.arange(SIGNS, dtype=np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), number, np.int32)), rows["label"], pa.array(signs), rows["member"], rows["embedding"]],
-                    ["pass", "label", "signs", "member", "embedding"],
-                )
-
-
-def _neighbours(least: float):
-    """Compares each row with the next WINDOW ones; returns links enough to connect all similar pairs found."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks()
-            rows = table.to_batches()[0] if len(table) else batch
-            before = rows.slice(max(0, len(rows) - WINDOW))
-            member = np.asarray(rows["member"])
-            group = pa.StructArray.from_arrays(
-                [rows["pass"], rows["label"], rows["embedding"].value_lengths()], ["pass", "label", "size"]
-            )
-            edges = np.flatnonzero([a != b for a, b in zip([None, *group.to_pylist()], group.to_pylist())]).tolist()
-            links: list[tuple[int, int]] = []
-            for start, end in zip(edges, [*edges[1:], len(rows)]):
-                vectors = _matrix(rows["embedding"].slice(start, end - start))
-                for step in range(1, min(WINDOW, end - start - 1) + 1):
-                    at = start + np.flatnonzero(np.einsum("ij,ij->i", vectors[:-step], vectors[step:]) >= least)
-                    links += zip(at.tolist(), (at + step).tolist())
-            kept = _connecting(links)
-            yield pa.RecordBatch.from_pydict({"a": member[[a for a, _ in kept]] if kept else pa.array([], pa.int64()),
-                                              "b": member[[b for _, b in kept]] if kept else pa.array([], pa.int64())})
+def signs_and_passes(count: int, least: float, compared_whole: int) -> tuple[int, int]:
+    """How many signs name a bucket and how many passes to make for a label of `count` vectors; 0 signs put all in one."""
+    if count <= compared_whole:
+        return 0, 1
+    agree = min(max(1 - math.acos(least) / math.pi, 1e-9), 1 - 1e-9)  # the chance that one sign is equal
+    passes = [1, *(math.ceil(math.log(MISSED) / math.log1p(-(agree**signs))) for signs in range(1, 33))]
+    signs = min(range(33), key=lambda signs: passes[signs] * (count / 2**signs + COPYING))
+    return signs, passes[signs]
 
-    return compare
 
+def _signs(least: float, compared_whole: int):
+    """Each vector once per pass, with the signs of its projections as a number."""
 
-def _connecting(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The links without those between what earlier ones connect already."""
-    above: dict[int, int] = {}
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds = np.stack([np.asarray(batch["size"], np.int64), np.asarray(batch["count"])], 1)
+            for size, count in np.unique(kinds, axis=0).tolist():
+                rows = batch.filter(pa.array((kinds == (size, count)).all(1)))
+                vectors, random = _matrix(rows["embedding"]), np.random.default_rng(size)
+                signs, passes = signs_and_passes(count, least, compared_whole)
+                for number in range(passes):
+                    positive = vectors @ random.standard_normal((size, signs)) > 0
+                    yield pa.RecordBatch.from_arrays(
+                        [rows["label"], rows["size"], pa.array(np.full(len(rows), number, np.int32)),
+                         pa.array(positive @ (1 << np.arange(signs, dtype=np.int64))), rows["member"], rows["embedding"]],
+                        ["label", "size", "pass", "signs", "member", "embedding"],
+                    )
+
+    return sign
+
+
+def _connecting(vectors: np.ndarray, left: np.ndarray, right: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links enough to connect all similar pairs of a row of `left` and one of `right`, which are the same or disjoint."""
+    above, kept = np.arange(len(vectors)), []
 
     def top(x: int) -> int:
-        while above.setdefault(x, x) != x:
+        while above[x] != x:
             above[x] = above[above[x]]
-            x = above[x]
+            x = int(above[x])
         return x
 
-    kept = []
-    for a, b in links:
-        if (up := top(a)) != (other := top(b)):
-            above[up] = other
-            kept.append((a, b))
+    # Few rows at first: they connect most of a dense group, whose other links then needn't be followed.
+    start, step = 0, 1
+    while start < len(left):
+        rows, others = left[start:start + step], right[start:] if left is right else right
+        a, b = np.nonzero(vectors[rows] @ vectors[others].T >= least)
+        a, b = rows[a], others[b]
+        apart = above[a] != above[b]
+        a, b = a[apart], b[apart]
+        _, first = np.unique(above[a] * len(above) + above[b], return_index=True)
+        for x, y in zip(a[first].tolist(), b[first].tolist()):
+            if (up := top(x)) != (other := top(y)):
+                above[up] = other
+                kept.append((x, y))
+        while (above[above] != above).any():
+            above = above[above]
+        start, step = start + step, max(1, min(2 * step, PRODUCTS // len(right)))
     return kept
 
 
+def _compare(least: float):
+    """Compares two blocks of a bucket with each other, or one with itself."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        block, member = np.asarray(rows["block"]), np.asarray(rows["member"])
+        left = right = np.flatnonzero(block == block.min())
+        if len(left) < len(block):
+            right = np.flatnonzero(block != block.min())
+        vectors = _matrix(rows["embedding"].chunk(0))
+        kept = np.array(_connecting(vectors, left, right, least), np.int64).reshape(-1, 2)
+        return pa.table({"a": member[kept[:, 0]], "b": member[kept[:, 1]]})
+
+    return compare
+
+
+def _links(units: DataFrame, least: float, compared_whole: int) -> DataFrame:
+    """Links a, b enough to connect the similar vectors of each label."""
+    units = units.withColumn("size", F.size("embedding"))
+    # Only large labels and buckets are listed, so there are few.
+    large = units.groupBy("label", "size").count().where(F.col("count") > compared_whole)
+    counted = units.join(F.broadcast(large), ["label", "size"], "left").fillna(0, "count")
+    signed = counted.select("label", "size", "count", "member", "embedding").mapInArrow(_signs(least, compared_whole), _SIGNED)
+    bucket = ["label", "size", "pass", "signs"]
+    blocks = F.ceil(F.col("count") * F.col("size") / BLOCK_NUMBERS).alias("blocks")
+    split = signed.groupBy(bucket).count().select(*bucket, blocks).where("blocks > 1")
+    dealt = signed.join(F.broadcast(split), bucket, "left").fillna(1, "blocks")
+    dealt = dealt.withColumn("block", F.expr("pmod(xxhash64(member), blocks)"))
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    pairs = dealt.groupBy(*bucket, F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    return pairs.applyInArrow(_compare(least), "a bigint, b bigint")
+
+
 def _count_links(members: DataFrame, least: float) -> DataFrame:
     """For each member of a component, how many vectors of it are similar, copies included and itself not."""
     parts = members.select("component", "copies", F.posexplode("embedding").alias("place", "value"))
@@ -115,7 +156,7 @@ def _count_links(members: DataFrame, least: float) -> DataFrame:
     return near.unionByName(counted)
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least: float, compared_whole: int = COMPARED_WHOLE) -> DataFrame:
     """Links vectors of equal label whose cosine is at least `least`.
 
     Reads vec_id, embedding (array of numbers) and label; other columns are
@@ -125,6 +166,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float) -> DataFrame:
     are compared once. Vectors without a label, that are null, empty or zero, or
     hold a null or a number that isn't finite are linked to nothing, and so are
     vectors of different lengths.
+
+    All links are found in labels of up to `compared_whole` distinct vectors. In
+    larger ones a pair may be missed, with a chance of MISSED at most.
     """
     spark = vectors.sparkSession
     given = vectors.select("vec_id", F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))
@@ -139,9 +183,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float) -> DataFrame:
     distinct = save_and_reload(distinct, new_location(spark, "distinct_vectors"))
 
     units = distinct.select("label", "member", F.col("unit").alias("embedding"))
-    order = ["pass", "label", F.size("embedding"), "signs", "member"]
-    rows = units.mapInArrow(_signs, _SIGNED).repartitionByRange(*order).sortWithinPartitions(*order)
-    components = connected_components(rows.mapInArrow(_neighbours(least), "a bigint, b bigint"))
+    components = connected_components(_links(units, least, compared_whole))
     components = save_and_reload(components.withColumnRenamed("node", "member"), new_location(spark, "vector_components"))
 
     members = units.join(components, "member").join(distinct.select("member", "copies"), "member")

@@ -4,7 +4,7 @@ import numpy as np
 
 import corpus_pipeline
 from demopanel.llm.components import connected_components
-from demopanel.llm.vectors import near_duplicate_vectors
+from demopanel.llm.vectors import near_duplicate_vectors, signs_and_passes
 
 
 def test_vector_groups_match_brute_force(spark):
@@ -34,6 +34,33 @@ def test_vector_groups_match_brute_force(spark):
     assert near_duplicate_vectors(table.limit(0), 0.93).count() == 0
 
 
+def _close_pairs(spark, pairs, others):
+    """One label of vectors that share a direction, with pairs (i, i + pairs) at a cosine of 0.932."""
+    made = np.random.default_rng(11)
+    vectors = made.standard_normal((pairs + others, 64)) + np.eye(64)[0] * 8
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside = made.standard_normal((pairs, 64))
+    aside -= (aside * vectors[:pairs]).sum(1, keepdims=True) * vectors[:pairs]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    near = 0.932 * vectors[:pairs] + (1 - 0.932**2) ** 0.5 * aside
+    rows = enumerate(np.concatenate([vectors[:pairs], near, vectors[pairs:]]).tolist())
+    return spark.createDataFrame([(i, v, "x") for i, v in rows], "vec_id bigint, embedding array<double>, label string")
+
+
+def test_all_pairs_just_above_the_limit_are_found_in_a_large_label(spark):
+    found = near_duplicate_vectors(_close_pairs(spark, 1000, 28000), 0.93).where("vec_id < 2000").collect()
+    assert sum(r.component_id == r.vec_id % 1000 and r.n_links == 1 for r in found) == 2000
+
+
+def test_buckets_find_pairs_just_above_the_limit_whatever_the_size(spark):
+    assert signs_and_passes(1000, 0.93, 1000) == (0, 1)
+    for count in (10**6, 10**8, 10**10):
+        signs, passes = signs_and_passes(count, 0.93, 1000)
+        assert signs > 0 and (1 - (1 - np.arccos(0.93) / np.pi) ** signs) ** passes <= 0.001
+    found = near_duplicate_vectors(_close_pairs(spark, 1000, 18000), 0.93, compared_whole=1000).where("vec_id < 2000").collect()
+    assert sum(r.component_id == r.vec_id % 1000 for r in found) >= 0.995 * 2000
+
+
 def test_components_of_chains_stars_and_odd_links(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(200, 230)]
