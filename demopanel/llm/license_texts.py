@@ -1,9 +1,15 @@
 """Texts of common licences, and the one-line notices by which documents name one.
 
 The wording is that of the published licences; names, years and line breaks
-don't matter to the lookup.
+don't matter to the lookup. Long licences are files in license_files, named by
+their SPDX identifiers.
 """
 
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
 _MIT_TERMS = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -80,20 +86,63 @@ Unless required by applicable law or agreed to in writing, software distributed
 language governing permissions and limitations under the License.
 """
 
+_ISC_GRANT = "Permission to use, copy, modify, {} distribute this software for any purpose with or without fee is hereby granted"
+_ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies."
+
+# The titles that each licence is published under, beside none, and its terms.
+_TITLED = [
+    ("MIT", ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "Expat License"], [_MIT_TERMS]),
+    ("ISC", ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+     [_ISC_GRANT.format(word) + _ISC_CONDITION + _ISC_DISCLAIMER for word in ("and/or", "and")]),
+    ("0BSD", ["BSD Zero Clause License", "Zero-Clause BSD", "Zero-Clause BSD License", "BSD 0-Clause License", "0BSD", "0BSD License"],
+     [_ISC_GRANT.format("and/or") + "." + _ISC_DISCLAIMER]),
+    ("BSD-2-Clause", ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License",
+                      "The 2-Clause BSD License", "2-Clause BSD License", "FreeBSD License", "BSD License", "The BSD License"],
+     [_BSD_OPENING + _BSD_DISCLAIMER]),
+    ("BSD-3-Clause", ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License",
+                      "The 3-Clause BSD License", "3-Clause BSD License", "Modified BSD License", "Revised BSD License", "BSD License",
+                      "The BSD License", "The New BSD License"],
+     [_BSD_OPENING + _BSD_ENDORSEMENT + _BSD_DISCLAIMER]),
+    ("Zlib", ["zlib License", "The zlib License", "zlib/libpng License", "The zlib/libpng License"], [_ZLIB]),
+]
+
+_FOUNDATION = r"51 Franklin St(?:reet)?,\s+Fifth Floor,\s+Boston,\s+MA\s+02110-1301,?\s+USA"
+_ADDRESSES = [
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA",
+]
+# Instructions for use that copies often leave out, with or without the line that ends the terms.
+_INSTRUCTIONS = [r"(?<=END OF TERMS AND CONDITIONS)\s.*", r"END OF TERMS AND CONDITIONS\s.*", r"\n(Exhibit A - |EXHIBIT A -|ADDENDUM: ).*"]
+# Headings and remarks outside the terms that copies often leave out.
+_REMARKS = [r"^\s*Creative Commons Legal Code", r"^\s*Creative Commons Legal Code|CREATIVE COMMONS CORPORATION IS NOT.*?HEREUNDER\.\s+(?=Statement)",
+            r"For more information, please refer to <http://unlicense.org/>"]
+
+
+def _titled() -> list[tuple[str, str]]:
+    """Short licences below each title and none, their conditions numbered or not."""
+    return [(name, f"{title}\n{text}") for name, titles, terms in _TITLED for written in terms
+            for title in ["", *titles] for text in dict.fromkeys([written, re.sub(r"(?m)^\d\. ", "", written)])]
+
+
+def _long() -> list[tuple[str, str]]:
+    """Long licences as published, with each address of their publisher, and without what copies leave out."""
+    found = []
+    for file in sorted(files(__package__).joinpath("license_files").iterdir(), key=lambda file: file.name):
+        text = file.read_text(encoding="utf-8")
+        texts = [text, *(re.sub(_FOUNDATION, address, text) for address in _ADDRESSES)]
+        texts += [re.sub(part, "", text, flags=re.DOTALL) for text in texts for part in [*_INSTRUCTIONS, *_REMARKS]]
+        if file.name == "Unlicense.txt":
+            texts += [f"{title}\n{text}" for text in texts for title in ("Unlicense", "The Unlicense")]
+        found += [(file.name.removesuffix(".txt"), text) for text in dict.fromkeys(texts)]
+    return found
+
+
 # (SPDX identifier, text)
 LICENSES = [
-    ("MIT", _MIT_TERMS),
-    ("MIT", "MIT License" + _MIT_TERMS),
-    ("MIT", "The MIT License (MIT)" + _MIT_TERMS),
+    *_titled(),
+    *_long(),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-            "granted, provided that the above copyright notice and this permission notice appear in all copies." + _ISC_DISCLAIMER),
-    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-             "granted." + _ISC_DISCLAIMER),
-    ("BSD-2-Clause", _BSD_OPENING + _BSD_DISCLAIMER),
-    ("BSD-3-Clause", _BSD_OPENING + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
-    ("Zlib", _ZLIB),
     ("Apache-2.0", _APACHE_NOTICE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),

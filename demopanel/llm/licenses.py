@@ -9,6 +9,7 @@ notice.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +54,8 @@ def canonical_lines(text: Column) -> Column:
 def known_digests(spark: SparkSession, known: DataFrame | None = None) -> DataFrame:
     """Distinct license_id and digest of known licences: of a table with license_id and text, or of the built-in ones."""
     if known is None:
-        rows = F.array(*(F.struct(F.lit(i).alias("license_id"), F.lit(t).alias("text")) for i, t in LICENSES))
-        known = spark.range(1).select(F.inline(rows))
+        names, texts = zip(*LICENSES)
+        known = spark.createDataFrame(pa.table({"license_id": names, "text": texts}))
     canonical = F.array_join(canonical_lines(F.col("text")), "")
     return known.select("license_id", canonical.alias("text")).where("text <> ''").select(
         "license_id", F.sha2("text", 256).alias("digest")
