@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demopanel.llm.rows import ROW, numbered
 from demopanel.sources.sinks import new_location, save_and_reload
 
 PREFIX_CHARACTERS = 256
@@ -29,11 +30,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Reads doc_id and text. Returns one row per input row with the other columns,
     and keep_id, group_size, kept: of equal texts the one with the most
     characters stays, then the one with the smallest doc_id. Null texts count as
-    empty and so equal each other. Rows that repeat a doc_id count one by one but
-    stay or go together; a row without a doc_id stays only in a group that has no
-    other. Other columns called like a returned one are replaced.
+    empty and so equal each other. Exactly one row of each group is kept, also
+    where rows repeat a doc_id; one without a doc_id stays only in a group that
+    has no other. Other columns called like a returned one are replaced.
     """
-    new = ["keep_id", "group_size", "kept", "_slot", "_key", "_shared", "_characters"]
+    new = ["keep_id", "group_size", "kept", "_slot", "_key", "_shared", "_characters", "_number", "_best"]
     docs = docs.drop(*new)
     plain = without_white_space(F.col("text"))
     length_and_prefix = F.struct(F.length(plain).alias("length"), F.xxhash64(F.substring(plain, 1, PREFIX_CHARACTERS)))
@@ -50,23 +51,27 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         *(c for c in docs.columns if c != "text"),
         F.length(F.coalesce("text", F.lit(""))).alias("_characters"),
         F.when(F.col("_shared"), F.sha2(plain, 256)).otherwise(alone).alias("_key"),
+        F.monotonically_increasing_id().alias("_number"),
     )
     keyed = save_and_reload(keyed, new_location(docs.sparkSession, "text_keys"))
-    best = F.max_by("doc_id", F.struct(F.col("doc_id").isNotNull(), F.col("_characters"), -F.col("doc_id")))
+    best = F.max_by(F.struct("doc_id", "_number"), F.struct(F.col("doc_id").isNotNull(), F.col("_characters"), -F.col("doc_id"), -F.col("_number")))
     groups = (
         keyed.where("_key not like 'alone %'").groupBy("_key")
-        .agg(best.alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
+        .agg(best.alias("best"), F.count("*").alias("group_size")).where("group_size > 1")
+        .select("_key", F.col("best.doc_id").alias("keep_id"), F.col("best._number").alias("_best"), "group_size")
     )
     # Written first, so that Spark can split the join where one group has many of the rows.
     groups = save_and_reload(groups, new_location(docs.sparkSession, "text_groups"))
     found = keyed.join(groups, "_key", "left").withColumns({
         "keep_id": F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")),
         "group_size": F.coalesce("group_size", F.lit(1).cast("bigint")),
+        "kept": F.coalesce(F.col("_number") == F.col("_best"), F.lit(True)),
     })
-    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id"))).drop("_key", "_characters")
+    return found.drop("_key", "_characters", "_number", "_best")
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that exact_duplicates keeps, with all their columns; rows without a doc_id stay."""
-    dropped = exact_duplicates(docs.select("doc_id", "text")).where("not kept and doc_id is not null")
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows that exact_duplicates keeps, with all their columns."""
+    rows = numbered(docs)
+    dropped = exact_duplicates(rows.select(ROW, "doc_id", "text")).where("not kept")
+    return rows.join(dropped.select(ROW), ROW, "left_anti").select(docs.columns)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demopanel.llm.components import connected_components
+from demopanel.llm.rows import ROW, numbered
 from demopanel.sources.sinks import new_location, save_and_reload
 
 HASH_SEED = 42
@@ -126,11 +127,13 @@ def near_duplicates(
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """The documents without those that have a linked document of smaller doc_id in their group.
+    """One row of each group of linked documents, the one with the smallest doc_id, with all its columns.
 
-    Keeps all columns. Rows that repeat a doc_id stay or go together; rows
-    without a doc_id stay.
+    Rows are told apart even if they repeat a doc_id; one without a doc_id stays
+    only in a group that has no other.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle_words, max_distance)
+    groups = groups.withColumnRenamed("doc_id", ROW).join(rows.select(ROW, F.col("doc_id").alias("given")), ROW)
+    first = F.min_by(ROW, F.struct(F.col("given").isNull(), "given", ROW)).alias(ROW)
+    return rows.join(groups.groupBy("component_id").agg(first), ROW, "left_semi").select(docs.columns)
