@@ -3,8 +3,9 @@
 The patterns find e-mail and IP addresses, card and phone numbers that pass
 their checks. A linear-chain conditional random field over word shapes adds
 spans written in other ways, and secrets. Only words with a digit or an at sign
-can carry a label; every other word ends the chain, so chains are short, and
-whole batches of them are decoded at once.
+can carry a label, and values given to a name like "password"; every other word
+ends the chain, so chains are short, and whole batches of them are decoded at
+once. Letters of scripts written without spaces end a word like a space does.
 """
 
 from __future__ import annotations
@@ -27,7 +28,16 @@ CHAINS_AT_ONCE = 4096
 
 _LABELS = ("", *(f"{edge}{kind}" for kind in KINDS for edge in "BI"))  # no label, then begin and inside of each kind
 _MARKED = re.compile(r"\{(\w+):([^}]*)\}")
-_WORD = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+# White space, and the letters and punctuation of Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_GAP = r"\s\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff01-\uff0f\uff1a-\uff20\U00020000-\U0003ffff"
+_WORD = re.compile(f"(?<![^{_GAP}])[^{_GAP}0-9@]*+[0-9@][^{_GAP}]*+")
+_ANY_WORD = re.compile(f"[^{_GAP}]+")
+# Longer words are cut at the marks between the parts of an address, a list or a record.
+LONG_WORD = 64
+_PART = re.compile(r"""[^,;&|<>{}\[\]\s]+""")
+_NAMED = re.compile(
+    r"(?:pass(?:word|wd|phrase|wort)|pwd|kennwort|contraseña|mot de passe|secret|token|api[ _-]?key)[\"']?\s*[=:：]\s*(?=[^\s=:])", re.IGNORECASE
+)
 _CORE = re.compile(r"[+(]*\w(?:.*\w)?", re.DOTALL)
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -85,26 +95,49 @@ def pattern_spans(text: str) -> list[Span]:
 
 def _shape(word: str) -> str:
     """The word with digits as 0, capitals as X and other letters as x; long words only by their runs."""
-    shape = "".join("0" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c for c in word[:64].strip(".,;:!?\"'*#%&$|"))
+    shape = "".join("0" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c for c in word.strip(".,;:!?\"'*#%&$|"))
     return shape if len(shape) <= 20 else re.sub(r"(.)\1+", r"\1\1", shape)
 
 
 def _features(words: list[str]) -> list[list[str]]:
     shapes = [_shape(w) for w in words]
     runs = [re.sub(r"(.)\1+", r"\1", s) for s in shapes]
-    digits = [min(20, sum(c.isdigit() for c in w[:64])) for w in words]
+    digits = [min(20, sum(c.isdigit() for c in w)) for w in words]
     around = ["", *shapes, ""]
     return [
         ["shape " + shapes[i], "runs " + runs[i], f"digits {digits[i]}", "letters " + "".join(sorted(set(runs[i])))[:6],
-         f"long {len(words[i]) > 15}", "before " + around[i], "after " + around[i + 2]]
+         f"long {len(words[i]) > 15}", "before " + around[i], "after " + around[i + 2],
+         *([] if _DIGIT_OR_AT.search(words[i]) else ["named", "word " + words[i].strip(".,;:!?\"'()").lower()])]
         for i in range(len(words))
     ]
 
 
+def _named_values(text: str) -> Iterator[re.Match]:
+    """Words without a digit or an at sign that are given to a name like "password", with the name if no space is between."""
+    done = 0
+    for name in _NAMED.finditer(text):
+        start = name.end() if name[0][-1].isspace() else name.end() - len(name[0].split()[-1])
+        word = _ANY_WORD.match(text, start)
+        if word and len(word[0]) > LONG_WORD:
+            word = _PART.match(text, start, word.end())
+        if word and start >= done and not _DIGIT_OR_AT.search(word[0]):
+            done = word.end()
+            yield word
+
+
+def _words(text: str) -> list[re.Match]:
+    """The words that can carry a label, in order."""
+    found = list(_named_values(text))
+    for word in _WORD.finditer(text):
+        parts = [word] if len(word[0]) <= LONG_WORD else _PART.finditer(text, *word.span())
+        found += (part for part in parts if _DIGIT_OR_AT.search(part[0]))
+    return sorted(found, key=lambda word: word.start())
+
+
 def _chains(text: str) -> Iterator[list[re.Match]]:
-    """Runs of neighbouring words that have a digit or an at sign."""
+    """Runs of neighbouring words that can carry a label."""
     chain: list[re.Match] = []
-    for word in _WORD.finditer(text):
+    for word in _words(text):
         if chain and not text[chain[-1].end() : word.start()].isspace():
             yield chain
             chain = []
@@ -220,7 +253,7 @@ def find_spans(texts: Iterable[str], examples: str = EXAMPLES) -> list[list[Span
         found.append([])
         if _DIGIT_OR_AT.search(text):
             found[i] = pattern_spans(text)
-            chains += ((i, chain) for chain in _chains(text))
+        chains += ((i, chain) for chain in _chains(text))
     labels = tagger(examples).tag([[w[0] for w in chain] for _, chain in chains])
     taken = [sorted((s.start, s.end) for s in spans) for spans in found]
     for (i, chain), tags in zip(chains, labels):
