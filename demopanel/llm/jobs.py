@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demopanel.llm import (
-    byte_bpe, exact, language, licenses, packing, private_data, quality, simhash, token_counts, vectors,
+    byte_bpe, exact, filter_audit, language, licenses, packing, private_data, quality, simhash, token_counts, vectors,
 )
+from demopanel.sources.sinks import materialize
 
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
 SEQUENCE_TOKENS, END_ID = 1024, 2
@@ -118,3 +119,26 @@ def tokens_per_line(spark: SparkSession, folder: str) -> DataFrame:
     lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
     counts = token_counts.tokens_per_part(bpe, lines, "\n")
     return _read(spark, folder, "documents").select("doc_id", F.posexplode(counts).alias("line", "n_tokens"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """How five usual document filters overlap in each source, in every order in which they could be applied."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    measured = _read(spark, folder, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.monotonically_increasing_id().alias("number"),
+        text.alias("text"), F.filter(F.split(text, "[ \\t-\\r]+"), lambda word: word != "").alias("words"),
+    ).select(
+        "doc_id", "part", "number", F.sha2("text", 256).alias("digest"),
+        (F.size("words") < 200).alias("A"),
+        (100 * F.size(F.array_distinct("words")) < 50 * F.size("words")).alias("B"),
+        (100 * F.regexp_count("text", F.lit("[A-Z]")) > 2 * F.length("text")).alias("C"),
+        F.col("text").rlike("[#$%&*|]").alias("D"),
+    )
+    measured = materialize(measured, "measured_documents")
+    # Written first, so that Spark can split the join where one text has many of the rows.
+    repeated = measured.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    repeated = materialize(repeated.where("copies > 1").drop("copies"), "repeated_texts")
+    labels = _read(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    documents = measured.join(repeated, "digest", "left").join(labels, "doc_id", "left").withColumn("E", F.col("doc_id") > F.col("first_id"))
+    return filter_audit.audit_filters(documents, "part", "ABCDE", ["good", "toxic"])
