@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demopanel.llm import (
-    byte_bpe, exact, filter_audit, language, licenses, packing, private_data, quality, simhash, token_counts, vectors,
+    byte_bpe, exact, filter_audit, language, licenses, packing, private_data, quality, repetition, reply_trees,
+    simhash, token_counts, vectors,
 )
+from demopanel.llm.chat_template import read_turns, unescape
 from demopanel.sources.sinks import materialize
 
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
@@ -142,3 +145,48 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     documents = measured.join(repeated, "digest", "left").join(labels, "doc_id", "left").withColumn("E", F.col("doc_id") > F.col("first_id"))
     return filter_audit.audit_filters(documents, "part", "ABCDE", ["good", "toxic"])
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """The strongest repetition of each document, with digests of all of them and of the text without them.
+
+    Repetitions have 24 or more words and 3 or more periods. The strongest one has
+    the most periods; of equally strong ones the first counts, then the shortest period.
+    """
+    found = docs.select("doc_id", repetition.periodic_runs(F.col("text"), 24, 3).alias("found")).select("doc_id", "found.*")
+    strongest = F.array_min(F.transform("runs", lambda run: F.struct(
+        (-run["length"] / run["period"]).alias("periods"), run["start"].alias("start"), run["period"].alias("period"), run["length"].alias("length"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("strongest", strongest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "strongest.start", "strongest.length", "strongest.period",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Formats conversations as chats, reads them back, and returns digests of their turns and of the learned texts.
+
+    Turns follow each other by number, those without a number last; of equal
+    numbers, by role and text.
+    """
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+    messages = conversations.select(
+        F.col("conv_id").alias("tree_id"), F.row_number().over(in_order).alias("message_id"), "role", "text", F.lit(None).cast("double").alias("score"))
+    messages = messages.withColumn("parent_id", F.col("message_id") - 1)
+
+    @F.arrow_udf("struct<turns:array<string>,learned:string>")
+    def read(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        found = []
+        for text, learned in zip(texts.to_pylist(), spans.to_pylist()):
+            turns = [f"{role}\n{said}\n" for role, said in read_turns(text)]
+            found.append({"turns": turns, "learned": "".join(unescape(text[span["start"] : span["end"]]) for span in learned)})
+        return pa.array(found, pa.struct([("turns", pa.list_(pa.string())), ("learned", pa.string())]))
+
+    chats = reply_trees.format_conversations(messages)
+    return chats.withColumn("found", read("formatted", "learned")).select(
+        F.col("tree_id").alias("conv_id"), F.size("found.turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join("found.turns", ""), 256).alias("turns_sha256"),
+        F.length("found.learned").cast("bigint").alias("loss_chars"), F.sha2("found.learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
