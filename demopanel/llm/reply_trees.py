@@ -10,6 +10,7 @@ texts are read only then.
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -46,19 +47,21 @@ def _climb(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     the scores on its path, how many there are, and the path's length. Messages
     that reply to each other in a circle have no root and are left out.
     """
-    jumps, unfinished = [], None
+    jumps, ended, unfinished = [], [], None
     while True:
         links = materialize(links, "reply_links")
         going = links.where("up is not null")
+        ended.append(links.where("up is null").drop("up"))
         count = going.count()
         if count == 0 or count == unfinished:  # paths that end leave fewer each time, circles never end
-            return jumps, links.where("up is null").drop("up")
+            return jumps, reduce(DataFrame.unionByName, ended)
         jumps.append(going.select("number", "up"))
         unfinished = count
-        above = links.select(F.col("number").alias("up"), F.col("up").alias("next"), *(F.col(c).alias(f"{c}_above") for c in ("total", "scored", "depth")))
-        links = links.join(above, "up", "left").select(
-            "number", F.col("next").alias("up"),
-            *(F.expr(f"{c} + coalesce({c}_above, 0)").alias(c) for c in ("total", "scored", "depth")))
+        # Only messages still below their root are joined; what is above one of them may have ended long ago.
+        all_links = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), ended, going)
+        above = all_links.select(F.col("number").alias("up"), F.col("up").alias("next"), *(F.col(c).alias(f"{c}_above") for c in ("total", "scored", "depth")))
+        links = going.join(above, "up").select(
+            "number", F.col("next").alias("up"), *((F.col(c) + F.col(f"{c}_above")).alias(c) for c in ("total", "scored", "depth")))
 
 
 def best_paths(messages: DataFrame, branches: int) -> DataFrame:
@@ -74,10 +77,10 @@ def best_paths(messages: DataFrame, branches: int) -> DataFrame:
     mean = F.try_divide("total", "scored")
     best_first = Window.partitionBy("tree_id").orderBy(mean.desc_nulls_last(), F.desc("depth"), F.asc_nulls_last("message_id"), "number")
     chosen = leaves.join(paths, "number").withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= branches)
-    members = chosen.select("tree_id", "branch", "depth", "number")
+    members = materialize(chosen.select("tree_id", "branch", "depth", "number"), "reply_paths")
     for n in reversed(range(len(jumps))):
         higher = members.join(jumps[n], "number").select("tree_id", "branch", (F.col("depth") - (1 << n)).alias("depth"), F.col("up").alias("number"))
-        members = materialize(members.unionByName(higher), "reply_paths")
+        members = members.unionByName(materialize(higher, "reply_paths"))
     return members.join(messages.select("number", "role", "text"), "number").drop("number")
 
 

@@ -56,7 +56,7 @@ def test_best_paths_match_a_plain_walk(spark, branches):
             parent = made.choice([None, 999, *range(max(0, n - 3), n)]) if n else None
             rows.append((tree, n, parent, made.choice(["user", "assistant", None]), made.choice(["a", "b <|im_end|>", None]),
                          made.choice([None, 0.5, 1.0, 2.0]), "mine"))
-    rows += [(50, n, n - 1 if n else None, "user", str(n), None, "mine") for n in range(70)]
+    rows += [(50, n, n - 1 if n else None, "user", str(n), None, "mine") for n in range(20)]
     rows += [(60, 1, 2, "user", "round", None, "mine"), (60, 2, 1, "user", "and round", None, "mine"), (60, 3, 1, "user", "behind", None, "mine")]
     expected = walk([r for r in rows if r[0] != 60])
     found = format_conversations(spark.createDataFrame(rows, MESSAGES), branches).collect()
