@@ -12,7 +12,7 @@ from demopanel.jobs.panel_sql import (
     with_ctes,
 )
 
-_PANEL = (
+PANEL = (
     CURRENT_POPULATION, CURRENT_DEATHS, CURRENT_VITALS,
     "spellings AS (SELECT area_id, country_name FROM cur_pop UNION ALL SELECT area_id, country_name FROM cur_deaths "
     "UNION ALL SELECT area_id, country_name FROM cur_vitals)",
@@ -24,10 +24,10 @@ _PANEL = (
     "FULL JOIN cur_vitals v USING (area_id, year) JOIN country c USING (area_id))",
 )
 
-DEMOGRAPHY_PANEL_SQL = with_ctes(*_PANEL) + "SELECT * FROM panel"
+DEMOGRAPHY_PANEL_SQL = with_ctes(*PANEL) + "SELECT * FROM panel"
 
 COUNTRY_REPORT_SQL = with_ctes(
-    *_PANEL,
+    *PANEL,
     "recent AS (SELECT *, (SELECT max(year) FROM panel) AS l FROM panel WHERE year > (SELECT max(year) FROM panel) - 50)",
     "ends AS (SELECT a.country_name, sum(a.total_population) AS p0, sum(b.total_population) AS p1, "
     "sum(a.total_deaths) AS d0, sum(b.total_deaths) AS d1 FROM recent a JOIN recent b USING (area_id) "
@@ -46,7 +46,7 @@ SELECT country_name, total_deaths, death_rate, m AS mean_life_expectancy,
 FROM figures LEFT JOIN changes USING (country_name)"""
 
 GROWTH_DRIVERS_SQL = with_ctes(
-    *_PANEL,
+    *PANEL,
     "parts AS (SELECT country_name, birth_rate AS b, -infant_deaths / nullif(total_population, 0) * 1000 AS d, "
     "net_migration AS m FROM panel)",
     "rates AS (SELECT *, b + d + m AS g FROM parts WHERE b + d + m IS NOT NULL)",

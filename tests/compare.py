@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import numbers
 
 import duckdb
 import pandas as pd
 
-TABLES = ("population_demography", "deaths_demography", "life_fertility_migration")
+TABLES = ("population_demography", "deaths_demography", "life_fertility_migration", "license_documents", "known_licenses")
 
 
 def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
@@ -21,8 +22,9 @@ def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
 def _cell_key(v):
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return (0, "")
-    if isinstance(v, float):
-        return (1, f"{v:.6e}")
+    if isinstance(v, numbers.Real) and not isinstance(v, bool):
+        # An integer column with NULLs arrives as floats, so whole numbers look the same in both types; ids stay exact.
+        return (1, str(int(v)) if math.isfinite(v) and abs(v) >= 1e9 and v == int(v) else f"{v:.6e}")
     return (1, str(v))
 
 

@@ -8,9 +8,15 @@ from compare import assert_same_rows, duck_connection
 from demopanel.jobs import (
     analyses,
     analyses_sql,
+    areas,
+    areas_sql,
     balance_sql,
+    countries,
+    countries_sql,
     demography,
     demography_sql,
+    licenses,
+    licenses_sql,
     quality,
     quality_sql,
     tables,
@@ -66,6 +72,15 @@ CASES = [
     (demography.build_demography_panel, demography_sql.DEMOGRAPHY_PANEL_SQL, K2),
     (demography.country_report, demography_sql.COUNTRY_REPORT_SQL, ["country_name"]),
     (demography.growth_drivers, demography_sql.GROWTH_DRIVERS_SQL, ["country_name"]),
+    (areas.figures_as_known, areas_sql.FIGURES_AS_KNOWN_SQL, [*K2, "known_from"]),
+    (areas.decline_periods, areas_sql.DECLINE_PERIODS_SQL, ["area_id"]),
+    (countries.country_spellings, countries_sql.COUNTRY_SPELLINGS_SQL, ["spelling"]),
+    (countries.unify_country_names, countries_sql.UNIFY_COUNTRY_NAMES_SQL, None),
+    (countries.death_rate_by_level, countries_sql.DEATH_RATE_BY_LEVEL_SQL, ["level", "country_name", "area_id", "decade"]),
+    (countries.excess_deaths, countries_sql.EXCESS_DEATHS_SQL, ["country_name", "year"]),
+    (countries.deaths_change_drivers, countries_sql.DEATHS_CHANGE_DRIVERS_SQL, ["country_name"]),
+    (countries.nowcast_deaths, countries_sql.NOWCAST_DEATHS_SQL, ["country_name", "year"]),
+    (licenses.license_texts, licenses_sql.LICENSE_TEXTS_SQL, ["doc_id", "license_id"]),
     (T.reopen_stored_versions, TS.STORED_VERSION_CHANGES_SQL, K2),
     (T.table_scan, TS.TABLE_SCAN_SQL, None),
     (T.add_column, TS.ADD_COLUMN_SQL, None),
