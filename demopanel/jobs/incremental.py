@@ -1,104 +1,56 @@
-"""Incremental refresh of the enriched deaths table, run after run.
-
-Each run reads only rows published after the last run's recorded
-publication time (a filter on reported_at that Parquet pushes down). For the
-keys those rows touch, the new rows compete with the stored current rows,
-and the winners are logged as this run's version of each table
-(demopanel.sources.versioned). The enriched rows of the areas the new rows
-touch are then recomputed and logged too: percentage changes and the area
-coefficient depend on a whole area, so an area is the unit of
-recomputation. A run writes only what changed, and shuffles only the
-touched keys and areas. The version becomes visible only when it is
-committed together with its publication time, so a run that stops midway
-is simply rerun. Tables whose changes have piled up are then written whole.
+"""Keeps the enriched deaths table current as files with new rows arrive, run after run.
+
+Which files have been read is tracked by a streaming checkpoint for each of the
+three tables, so rows count whenever they land and however old their figures
+are. Their new rows are merged into tables of current figures
+(demopanel.streaming.upsert). Percentage changes and the correlation depend on a
+whole area, so all rows of the areas with news are computed anew and replace
+the stored ones. The new version of the enriched table notes which batches it
+holds. A run that stops midway is simply rerun: areas whose news aren't in the
+stored version yet are found again.
 """
 
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from demopanel.operators.current import current_rows
+from demopanel.operators.joins import semi
 from demopanel.plans.enrich import enrich_deaths
-from demopanel.sources.tables import (
-    DEATHS,
-    ENTITY,
-    KEY,
-    POPULATION,
-    PUBLISHED,
-    SCHEMAS,
-    VITALS,
-    load_named,
-)
-from demopanel.sources.versioned import VersionedTables
-
-_TABLES = (POPULATION, DEATHS, VITALS)
-ENRICHED = "enriched"
-
+from demopanel.sources.stored import current_version, read_stored, store
+from demopanel.sources.tables import DEATHS, ENTITY, POPULATION, SCHEMAS, VITALS, table_path
+from demopanel.streaming.jobs import BATCH_BYTES, publication_stream
+from demopanel.streaming.upsert import last_batch, merge_publications, rows_after
 
-def _published_window(df: DataFrame, after: str | None, until: str | None) -> DataFrame:
-    if after is not None:
-        df = df.where(F.col(PUBLISHED) > F.lit(after).cast("timestamp_ntz"))
-    if until is not None:
-        df = df.where(F.col(PUBLISHED) <= F.lit(until).cast("timestamp_ntz"))
-    return df
+ENRICHED = "enriched_deaths"
 
 
-def refresh_enriched_deaths(
-    spark: SparkSession, source_dir: str, state_dir: str, published_until: str | datetime | None = None
-) -> DataFrame:
-    """Merge rows published since the last run into the enriched deaths table; return it.
+def refresh_enriched_deaths(spark: SparkSession, landing_dir: str, state_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Take in the files that are new in `landing_dir`; return the enriched deaths table.
 
-    published_until, when given, bounds this run to rows published up to
-    that time (as if the run happened then); otherwise the run takes every
-    row published so far.
+    `landing_dir` has a folder `<table>.parquet` for each of the three tables.
+    The result is the current version of table `enriched_deaths` in `state_dir`.
     """
-    if isinstance(published_until, datetime):
-        published_until = published_until.isoformat(sep=" ")
-    state = VersionedTables(spark, state_dir)
-    last = state.latest()
-    version = 0 if last is None else last[0] + 1
-    marks = {} if last is None else json.loads(last[1])
-    schema = _enriched_schema(spark, source_dir)
-
-    new_rows = {
-        name: _published_window(load_named(spark, source_dir, name), marks.get(name), published_until)
-        for name in _TABLES
-    }
-    # Each table has its own mark: files of one may land long after those of another.
-    seen = {name: df.agg(F.max(PUBLISHED)).first()[0] for name, df in new_rows.items()}
-    if not any(seen.values()):
-        found = None if last is None else state.as_of(ENRICHED, last[0], schema, [ENTITY])
-        return spark.createDataFrame([], schema) if found is None else found
-    marks |= {name: latest.isoformat(sep=" ") for name, latest in seen.items() if latest is not None}
-
-    affected = None
-    for df in new_rows.values():
-        part = df.select(ENTITY)
-        affected = part if affected is None else affected.unionByName(part)
-    affected = affected.distinct()
-
-    current = {}
-    for name in _TABLES:
-        batch = new_rows[name]
-        keys = batch.select(*KEY).distinct()
-        stored = None if last is None else state.as_of(name, last[0], SCHEMAS[name], KEY, within=keys)
-        contenders = batch if stored is None else batch.unionByName(stored)
-        state.write_changes(name, version, current_rows(contenders))
-        current[name] = state.as_of(name, version, SCHEMAS[name], KEY, within=affected, on=[ENTITY])
-
-    fresh = enrich_deaths(current[DEATHS], current[POPULATION], current[VITALS])
-    state.write_changes(ENRICHED, version, fresh)
-    state.commit(version, json.dumps(marks))
-    state.fold({name: (SCHEMAS[name], KEY) for name in _TABLES} | {ENRICHED: (schema, [ENTITY])})
-    return state.as_of(ENRICHED, state.latest()[0], schema, [ENTITY])
-
-
-def _enriched_schema(spark: SparkSession, source_dir: str):
-    d = load_named(spark, source_dir, DEATHS)
-    p = load_named(spark, source_dir, POPULATION)
-    v = load_named(spark, source_dir, VITALS)
-    return enrich_deaths(d, p, v).schema
+    figures, batches, areas_with_news = {}, {}, []
+    stored = current_version(spark, ENRICHED, state_dir)
+    held = {} if stored is None else json.loads(stored.note)
+    for name in (DEATHS, POPULATION, VITALS):
+        state, schema = f"{state_dir}/{name}", SCHEMAS[name]
+        stream = publication_stream(spark, table_path(landing_dir, name), schema, batch_bytes)
+        figures[name] = merge_publications(stream, schema, state)
+        batches[name] = last_batch(spark, state)
+        news = rows_after(spark, state, schema, held.get(name, -1))
+        if news is not None and batches[name] != held.get(name, -1):
+            areas_with_news.append(news.select(ENTITY))
+    if stored is not None and not areas_with_news:
+        return read_stored(spark, ENRICHED, stored.version, state_dir)
+    if stored is not None:
+        areas = reduce(DataFrame.unionByName, areas_with_news).distinct()
+        figures = {name: semi(df, areas, [ENTITY]) for name, df in figures.items()}
+    enriched = enrich_deaths(*figures.values())
+    if stored is not None:
+        unchanged = read_stored(spark, ENRICHED, stored.version, state_dir).join(areas, ENTITY, "left_anti")
+        enriched = enriched.unionByName(unchanged)
+    return read_stored(spark, ENRICHED, store(enriched, ENRICHED, state_dir, note=json.dumps(batches)), state_dir)

@@ -26,16 +26,23 @@ BATCH = "batch_id"
 TABLE = "current_figures"
 
 
-def _batches_after(spark: SparkSession, folder: str, schema: T.StructType, batch: int) -> DataFrame | None:
+def rows_after(spark: SparkSession, state_dir: str, schema: T.StructType, batch: int) -> DataFrame | None:
+    """The rows taken in after the given batch, with their batch_id; None if nothing was ever taken in."""
     with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
     try:
-        return spark.read.schema(with_batch).parquet(folder).where(F.col(BATCH) > batch)
+        return spark.read.schema(with_batch).parquet(f"{state_dir}/batches").where(F.col(BATCH) > batch)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
+def last_batch(spark: SparkSession, state_dir: str) -> int:
+    """The last batch that the table of current figures holds; -1 if there is none."""
+    stored = current_version(spark, TABLE, state_dir)
+    return -1 if stored is None else int(stored.note)
+
+
 def merge_publications(stream: DataFrame, schema: T.StructType, state_dir: str) -> DataFrame:
     """Take in everything available in `stream`; return the current row of each area and year.
 
@@ -55,7 +62,7 @@ def merge_publications(stream: DataFrame, schema: T.StructType, state_dir: str)
         .awaitTermination()
     )
     stored = current_version(spark, TABLE, state_dir)
-    new = _batches_after(spark, batches, schema, -1 if stored is None else int(stored.note))
+    new = rows_after(spark, state_dir, schema, -1 if stored is None else int(stored.note))
     last = None if new is None else new.agg(F.max(BATCH)).first()[0]
     if last is None:
         return spark.createDataFrame([], schema) if stored is None else read_stored(spark, TABLE, stored.version, state_dir)
