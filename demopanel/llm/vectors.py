@@ -1,37 +1,39 @@
-"""Near-duplicate vectors by comparing all pairs, in buckets where a label is large.
-
-All vectors of a label are compared with each other, unless there are so many
-that this takes longer than comparing them in buckets. Then each pass puts those
-into a bucket whose projections on random directions have the same signs, and
-compares all pairs of a bucket. How likely two vectors share a bucket depends on
-their angle alone, so enough passes are made, whatever the label's size and
-however its vectors lie, to find a pair at the limit with a chance of 1 - MISSED;
-closer pairs are missed more rarely.
-
-Similar pairs are united across passes into components. How many links a vector
-has is then counted within its component: where the angles to the component's
-mean prove a pair similar it isn't compared, only the others are.
+"""Near-duplicate vectors by passes over sorted random projections.
+
+Each pass gives every vector a row of hashes, each the side on which it lies of a
+random plane through its label's mean. Vectors of a label are ordered by these
+hashes, so that those close to each other share the first ones and tend to stand
+near each other. Each is compared with at least the next WINDOW vectors, and the
+similar pairs of all passes are united into components.
+
+How likely a pair at the limit is to share enough hashes follows from the label's
+size and from how widely its vectors are spread. So many passes are made that
+such a pair is missed with a chance of MISSED; closer pairs are missed more
+rarely. In a label of up to WINDOW vectors one pass compares all pairs.
+
+How many links a vector has is then counted within its component: where the
+angles to the component's mean prove a pair similar it isn't compared, only the
+others are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demopanel.llm.components import connected_components
-from demopanel.sources.sinks import new_location, save_and_reload
+from demopanel.sources.sinks import materialize, new_location, save_and_reload
 
-MISSED = 0.001
-COMPARED_WHOLE = 1 << 17
-BLOCK_NUMBERS = 1 << 20  # vectors are compared in blocks of so many numbers
+MISSED = 0.01
+WINDOW = 2048
+HASHES = 48
 PRODUCTS = 1 << 21  # cosines held at once
-COPYING = 4096  # putting a vector into a bucket is taken to cost as much as so many comparisons
-_SIGNED = "label string, size int, pass int, signs bigint, member bigint, embedding array<double>"
 _ROUNDING = 1e-7  # angles this close to the limit are compared, not inferred
 
 
@@ -39,35 +41,71 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return np.asarray(lists.flatten()).reshape(len(lists), -1)
 
 
-def signs_and_passes(count: int, least: float, compared_whole: int) -> tuple[int, int]:
-    """How many signs name a bucket and how many passes to make for a label of `count` vectors; 0 signs put all in one."""
-    if count <= compared_whole:
-        return 0, 1
-    agree = min(max(1 - math.acos(least) / math.pi, 1e-9), 1 - 1e-9)  # the chance that one sign is equal
-    passes = [1, *(math.ceil(math.log(MISSED) / math.log1p(-(agree**signs))) for signs in range(1, 33))]
-    signs = min(range(33), key=lambda signs: passes[signs] * (count / 2**signs + COPYING))
-    return signs, passes[signs]
+def passes_needed(count: int, mean_length: float, least: float, window: int) -> int:
+    """How many passes find a pair of cosine `least` with a chance of 1 - MISSED.
 
-
-def _signs(least: float, compared_whole: int):
-    """Each vector once per pass, with the signs of its projections as a number."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    `count` is the number of unit vectors in the label, `mean_length` the length of
+    their mean. The pair is compared if it shares the first hashes, of which
+    each halves the vectors that are left, until a window holds them.
+    """
+    if count <= window:
+        return 1
+    # Seen from the mean, the pair's angle is wider the closer the label's vectors lie together. Where it would be
+    # wider than 60 degrees most vectors of the label are similar, and connect without every single link.
+    cosine = max(1 - (1 - least) / max(1 - mean_length**2, 1e-9), 0.5)
+    equal = 1 - math.acos(min(cosine, 1)) / math.pi
+    found = min(equal ** math.log2(count / window), 1 - 1e-9)
+    return math.ceil(math.log(MISSED) / math.log1p(-found))
+
+
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each label's vectors in each batch."""
+    for batch in batches:
+        labels = batch["label"].dictionary_encode()
+        kinds, size = np.asarray(labels.indices), np.asarray(batch["size"])
+        for length in np.unique(size).tolist():
+            rows = np.flatnonzero(size == length)
+            vectors, own = _matrix(batch["embedding"].take(pa.array(rows))), kinds[rows]
+            for kind in np.unique(own).tolist():
+                total = vectors[own == kind].sum(0)
+                yield pa.RecordBatch.from_pydict({
+                    "label": pa.array([labels.dictionary[kind].as_py()], pa.string()), "size": pa.array([length], pa.int32()),
+                    "place": pa.array([list(range(length))], pa.list_(pa.int32())), "total": pa.array([total.tolist()], pa.list_(pa.float64()))})
+
+
+def _large_labels(units: DataFrame, least: float, window: int) -> DataFrame:
+    """The labels whose vectors don't fit into one window, with their mean vector and the passes they need."""
+    counted = units.groupBy("label", "size").count().where(F.col("count") > window)
+    sums = units.join(counted, ["label", "size"], "left_semi").select("label", "size", "embedding").mapInArrow(
+        _sums, "label string, size int, place array<int>, total array<double>")
+    sums = sums.select("label", "size", F.explode(F.arrays_zip("place", "total")).alias("x")).groupBy("label", "size", "x.place").agg(F.sum("x.total").alias("total"))
+    listed = sums.groupBy("label", "size").agg(F.expr("transform(array_sort(collect_list(struct(place, total))), x -> x.total)").alias("total"))
+    large = listed.join(counted, ["label", "size"]).withColumn("mean", F.expr("transform(total, x -> x / count)"))
+
+    @F.udf("int")
+    def passes(count: int, length: float) -> int:
+        return passes_needed(count, length, least, window)
+
+    length = F.sqrt(F.aggregate("mean", F.lit(0.0), lambda total, x: total + x * x))
+    return materialize(large.select("label", "size", "mean", passes("count", length).alias("passes")), "large_labels")
+
+
+def _hashed(number: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The hashes of each vector in one pass, as one number whose first bit is the first hash."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = 1 << np.arange(HASHES - 1, -1, -1, dtype=np.int64)
         for batch in batches:
-            kinds = np.stack([np.asarray(batch["size"], np.int64), np.asarray(batch["count"])], 1)
-            for size, count in np.unique(kinds, axis=0).tolist():
-                rows = batch.filter(pa.array((kinds == (size, count)).all(1)))
-                vectors, random = _matrix(rows["embedding"]), np.random.default_rng(size)
-                signs, passes = signs_and_passes(count, least, compared_whole)
-                for number in range(passes):
-                    positive = vectors @ random.standard_normal((size, signs)) > 0
-                    yield pa.RecordBatch.from_arrays(
-                        [rows["label"], rows["size"], pa.array(np.full(len(rows), number, np.int32)),
-                         pa.array(positive @ (1 << np.arange(signs, dtype=np.int64))), rows["member"], rows["embedding"]],
-                        ["label", "size", "pass", "signs", "member", "embedding"],
-                    )
-
-    return sign
+            size, key = np.asarray(batch["size"]), np.zeros(len(batch), np.int64)
+            centred = np.asarray(batch["mean"].is_valid())
+            for length in np.unique(size[centred]).tolist():
+                rows = np.flatnonzero(centred & (size == length))
+                planes = np.random.default_rng([length, number]).standard_normal((length, HASHES))
+                vectors, means = (_matrix(batch[c].take(pa.array(rows))) for c in ("embedding", "mean"))
+                key[rows] = ((vectors - means) @ planes > 0) @ weights
+            yield pa.RecordBatch.from_arrays([batch["label"], batch["size"], pa.array(key), batch["member"]], ["label", "size", "hashes", "member"])
+
+    return hashes
 
 
 def _connecting(vectors: np.ndarray, left: np.ndarray, right: np.ndarray, least: float) -> list[tuple[int, int]]:
@@ -99,37 +137,51 @@ def _connecting(vectors: np.ndarray, left: np.ndarray, right: np.ndarray, least:
     return kept
 
 
-def _compare(least: float):
-    """Compares two blocks of a bucket with each other, or one with itself."""
+def _compare(least: float) -> Callable[[pa.Table], pa.Table]:
+    """Compares the vectors of a block with each other and with those of the next block, label by label."""
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
-        block, member = np.asarray(rows["block"]), np.asarray(rows["member"])
-        left = right = np.flatnonzero(block == block.min())
-        if len(left) < len(block):
-            right = np.flatnonzero(block != block.min())
-        vectors = _matrix(rows["embedding"].chunk(0))
-        kept = np.array(_connecting(vectors, left, right, least), np.int64).reshape(-1, 2)
-        return pa.table({"a": member[kept[:, 0]], "b": member[kept[:, 1]]})
+        member, ahead = np.asarray(rows["member"]), np.asarray(rows["ahead"])
+        size, label = np.asarray(rows["size"]), np.asarray(rows["label"].chunk(0).dictionary_encode().indices) if len(rows) else None
+        order = np.lexsort((size, label))
+        edges = np.flatnonzero((np.diff(label[order]) != 0) | (np.diff(size[order]) != 0)) + 1
+        links = [np.zeros((0, 2), np.int64)]
+        for same in np.split(order, edges):
+            own, others = np.flatnonzero(~ahead[same]), np.flatnonzero(ahead[same])
+            vectors = _matrix(rows["embedding"].chunk(0).take(pa.array(same)))
+            for right in (own, others):
+                if len(own) and len(right):
+                    links.append(member[same[np.array(_connecting(vectors, own, right, least), np.int64).reshape(-1, 2)]])
+        found = np.concatenate(links)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     return compare
 
 
-def _links(units: DataFrame, least: float, compared_whole: int) -> DataFrame:
-    """Links a, b enough to connect the similar vectors of each label."""
-    units = units.withColumn("size", F.size("embedding"))
-    # Only large labels and buckets are listed, so there are few.
-    large = units.groupBy("label", "size").count().where(F.col("count") > compared_whole)
-    counted = units.join(F.broadcast(large), ["label", "size"], "left").fillna(0, "count")
-    signed = counted.select("label", "size", "count", "member", "embedding").mapInArrow(_signs(least, compared_whole), _SIGNED)
-    bucket = ["label", "size", "pass", "signs"]
-    blocks = F.ceil(F.col("count") * F.col("size") / BLOCK_NUMBERS).alias("blocks")
-    split = signed.groupBy(bucket).count().select(*bucket, blocks).where("blocks > 1")
-    dealt = signed.join(F.broadcast(split), bucket, "left").fillna(1, "blocks")
-    dealt = dealt.withColumn("block", F.expr("pmod(xxhash64(member), blocks)"))
-    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    pairs = dealt.groupBy(*bucket, F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-    return pairs.applyInArrow(_compare(least), "a bigint, b bigint")
+def _pass(units: DataFrame, large: DataFrame, number: int, least: float, window: int) -> DataFrame:
+    """Links between similar vectors that one pass brings close together."""
+    key = ["label", "size", "hashes", "member"]
+    given = units.join(large, ["label", "size"], "left").where(F.coalesce("passes", F.lit(1)) > number)
+    hashed = given.select("label", "size", "member", "embedding", "mean").mapInArrow(_hashed(number), "label string, size int, hashes bigint, member bigint")
+    ordered = hashed.repartitionByRange(*key).sortWithinPartitions(*key).select("member", F.monotonically_increasing_id().alias("row"))
+    ordered = materialize(ordered, "sorted_vectors").withColumns({"part": F.expr("row >> 33"), "row": F.expr("row & 8589934591")})
+    # One row per partition: how many vectors stand before it.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    block = F.expr(f"(start + row) div {window}")
+    blocks = ordered.join(F.broadcast(parts), "part").select("member", F.explode(F.array(
+        F.struct(block.alias("block"), F.lit(False).alias("ahead")), F.struct((block - 1).alias("block"), F.lit(True).alias("ahead")))).alias("x"))
+    compared = blocks.select("member", "x.*").join(units, "member").groupBy("block").applyInArrow(_compare(least), "a bigint, b bigint")
+    return materialize(compared, "vector_links")
+
+
+def _links(units: DataFrame, least: float, window: int) -> DataFrame:
+    """Links a, b enough to connect the similar vectors of each label. One pass follows the other, so none adds to the disk another uses."""
+    units = materialize(units.withColumn("size", F.size("embedding")), "unit_vectors")
+    large = _large_labels(units, least, window)
+    most = large.agg(F.max("passes")).first()[0] or 1
+    return reduce(DataFrame.unionByName, [_pass(units, large, number, least, window) for number in range(most)])
 
 
 def _count_links(members: DataFrame, least: float) -> DataFrame:
@@ -156,7 +208,7 @@ def _count_links(members: DataFrame, least: float) -> DataFrame:
     return near.unionByName(counted)
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float, compared_whole: int = COMPARED_WHOLE) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least: float, window: int = WINDOW) -> DataFrame:
     """Links vectors of equal label whose cosine is at least `least`.
 
     Reads vec_id, embedding (array of numbers) and label; other columns are
@@ -167,8 +219,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float, compared_whole: int
     hold a null or a number that isn't finite are linked to nothing, and so are
     vectors of different lengths.
 
-    All links are found in labels of up to `compared_whole` distinct vectors. In
-    larger ones a pair may be missed, with a chance of MISSED at most.
+    All links are found in labels of up to `window` distinct vectors. In larger ones
+    a pair at the limit is missed with a chance of about MISSED.
     """
     spark = vectors.sparkSession
     given = vectors.select("vec_id", F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))
@@ -183,7 +235,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float, compared_whole: int
     distinct = save_and_reload(distinct, new_location(spark, "distinct_vectors"))
 
     units = distinct.select("label", "member", F.col("unit").alias("embedding"))
-    components = connected_components(_links(units, least, compared_whole))
+    components = connected_components(_links(units, least, window))
     components = save_and_reload(components.withColumnRenamed("node", "member"), new_location(spark, "vector_components"))
 
     members = units.join(components, "member").join(distinct.select("member", "copies"), "member")

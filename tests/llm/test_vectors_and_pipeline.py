@@ -4,7 +4,7 @@ import numpy as np
 
 import corpus_pipeline
 from demopanel.llm.components import connected_components
-from demopanel.llm.vectors import near_duplicate_vectors, signs_and_passes
+from demopanel.llm.vectors import near_duplicate_vectors, passes_needed
 
 
 def test_vector_groups_match_brute_force(spark):
@@ -29,8 +29,8 @@ def test_vector_groups_match_brute_force(spark):
     assert len(found) == n + len(odd)
     assert all(found[r[0]].n_links == 0 and found[r[0]].kept for r in odd)
     counted = np.array([found[i].n_links for i in range(n)])
-    assert (counted <= links.sum(1)).all() and counted.sum() >= 0.9 * links.sum() > 0
-    assert np.mean([found[i].component_id == component[i] for i in range(n)]) >= 0.9
+    assert (counted == links.sum(1)).all() and links.sum() > 0
+    assert all(found[i].component_id == component[i] for i in range(n))
     assert near_duplicate_vectors(table.limit(0), 0.93).count() == 0
 
 
@@ -47,18 +47,15 @@ def _close_pairs(spark, pairs, others):
     return spark.createDataFrame([(i, v, "x") for i, v in rows], "vec_id bigint, embedding array<double>, label string")
 
 
-def test_all_pairs_just_above_the_limit_are_found_in_a_large_label(spark):
+def test_pairs_just_above_the_limit_are_found_in_a_large_label(spark):
     found = near_duplicate_vectors(_close_pairs(spark, 1000, 28000), 0.93).where("vec_id < 2000").collect()
-    assert sum(r.component_id == r.vec_id % 1000 and r.n_links == 1 for r in found) == 2000
+    assert sum(r.component_id == r.vec_id % 1000 and r.n_links == 1 for r in found) >= 0.98 * 2000
 
 
-def test_buckets_find_pairs_just_above_the_limit_whatever_the_size(spark):
-    assert signs_and_passes(1000, 0.93, 1000) == (0, 1)
-    for count in (10**6, 10**8, 10**10):
-        signs, passes = signs_and_passes(count, 0.93, 1000)
-        assert signs > 0 and (1 - (1 - np.arccos(0.93) / np.pi) ** signs) ** passes <= 0.001
-    found = near_duplicate_vectors(_close_pairs(spark, 1000, 18000), 0.93, compared_whole=1000).where("vec_id < 2000").collect()
-    assert sum(r.component_id == r.vec_id % 1000 for r in found) >= 0.995 * 2000
+def test_passes_grow_slowly_with_the_label():
+    assert passes_needed(2048, 0.0, 0.93, 2048) == 1
+    counts = [passes_needed(10**n, 0.5, 0.93, 2048) for n in range(4, 10)]
+    assert counts == sorted(counts) and counts[0] < 6 and counts[-1] < 80
 
 
 def test_components_of_chains_stars_and_odd_links(spark):
