@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demopanel.llm.rows import ROW, numbered
+from demopanel.llm.rows import numbered
 from demopanel.sources.sinks import new_location, save_and_reload
 
 PREFIX_CHARACTERS = 256
@@ -72,6 +72,6 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that exact_duplicates keeps, with all their columns."""
-    rows = numbered(docs)
-    dropped = exact_duplicates(rows.select(ROW, "doc_id", "text")).where("not kept")
-    return rows.join(dropped.select(ROW), ROW, "left_anti").select(docs.columns)
+    rows, number = numbered(docs)
+    dropped = exact_duplicates(rows.select(number, "doc_id", "text")).where("not kept")
+    return rows.join(dropped.select(number), number, "left_anti").select(docs.columns)

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import functools
 import pickle
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ BYTES_AT_ONCE = 1_000_000
 UNDETERMINED = "und"
 START = 0x0A  # every text is preceded by line ends
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _grams(data: np.ndarray, ends: np.ndarray) -> np.ndarray:

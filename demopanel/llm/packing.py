@@ -1,14 +1,18 @@
 """Packs documents into sequences of a fixed number of tokens, cutting only what is longer.
 
 Pieces that fill a sequence stand alone. The others are dealt at random to
-groups of bounded size. Each group starts from a best-fit packing and improves
-it by local search: documents move from the emptiest bin to fuller ones, or
-change places with smaller ones there, one for one or two for one. Every step
-increases the sum of squared fills, so bins run empty and the search ends.
+groups of bounded size. Each group starts with one piece per bin and is packed by
+local search: pieces move from emptier bins to fuller ones, or change places with
+smaller ones there, one for one or one for two. Every step increases the sum of
+squared fills, so bins run empty and the search ends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from heapq import heapify, heappop, heappush
+from itertools import chain, combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,73 +57,94 @@ def token_pieces(docs: DataFrame, bpe: ByteBpe, end_id: int, capacity: int) -> D
     return docs.select("doc_id", F.posexplode(cut(F.col("text"))).alias("piece", "x")).select("doc_id", "piece", "x.*")
 
 
-def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """The bin of each item: largest items first, each where it leaves the least room."""
-    bins = np.empty(len(sizes), np.int64)
-    by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
-    open_rooms, count = 0, 0  # open_rooms has bit r set if a bin has room r
-    for i in np.argsort(-sizes, kind="stable").tolist():
-        size = int(sizes[i])
-        fitting = open_rooms >> size
-        if fitting:
-            room = size + (fitting & -fitting).bit_length() - 1
-            chosen = by_room[room].pop()
-            if not by_room[room]:
-                open_rooms ^= 1 << room
-        else:
-            room, chosen, count = capacity, count, count + 1
-        bins[i] = chosen
-        by_room[room - size].append(chosen)
-        open_rooms |= 1 << (room - size)
-    return bins
-
-
-def improve(sizes: np.ndarray, bins: np.ndarray, capacity: int, patience: int = 16) -> np.ndarray:
-    """Empties bins by moving and exchanging items.
-
-    Always works on the emptiest bin that still has a step to offer. Ends when
-    no fewer bins could do, or once `patience` bins in a row have no step left.
+class _Offers:
+    """Items of emptier bins, found by size; `sizes_left` has bit s set if one of size s may be left."""
+
+    def __init__(self, capacity: int):
+        self.by_size: list[list[int]] = [[] for _ in range(capacity + 1)]
+        self.sizes_left = 0
+
+    def add(self, item: int, size: int) -> None:
+        self.by_size[size].append(item)
+        self.sizes_left |= 1 << size
+
+    def largest(self, most: int) -> int:
+        """The largest size up to `most` that may be left; -1 if there is none."""
+        return (self.sizes_left & ((1 << most + 1) - 1)).bit_length() - 1
+
+    def take(self, size: int, is_open: Callable[[int], bool]) -> int | None:
+        """An item of this size whose bin is still open, if one is left."""
+        items = self.by_size[size]
+        while items:
+            if is_open(item := items.pop()):
+                return item
+        self.sizes_left &= ~(1 << size)
+        return None
+
+
+def improve(sizes: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
+    """Empties bins by moving and exchanging items, until no step is left or no fewer bins could do.
+
+    Goes through the bins from the fullest to the emptiest. A bin takes an item from
+    an emptier one; where none fits, it gives one or two smaller items in return,
+    choosing what fills it most. Each step moves fill from an emptier bin to a
+    fuller one, so the sum of squared fills grows and the search ends.
     """
-    bins = bins.copy()
-    room = capacity - np.bincount(bins, sizes, minlength=1).astype(np.int64)
-    needed = -(-int(sizes.sum()) // capacity)
-
-    def hand_over(giver: int, items: list[int]) -> bool:
-        """Puts the items into a fuller bin, in exchange for a smaller one if they don't fit as they are."""
-        size = int(sizes[items].sum())
-        fits = np.flatnonzero((room >= size) & (room <= room[giver]))
-        fits = fits[fits != giver]
-        if len(fits):
-            taker, back = fits[np.argmin(room[fits])], []
-        else:
-            gain = size - sizes
-            theirs = room[bins]
-            able = np.flatnonzero((gain > 0) & (gain <= theirs) & (theirs <= room[giver]) & (bins != giver))
-            if not len(able):
-                return False
-            back = [able[np.argmax(gain[able])]]
-            taker = bins[back[0]]
-        change = size - int(sizes[back].sum())
-        bins[items], bins[back] = taker, giver
-        room[taker] -= change
-        room[giver] += change
-        return True
-
-    stuck: list[int] = []
-    while (room < capacity).sum() > needed and len(stuck) < patience:
-        used = np.flatnonzero(room < capacity)
-        used = used[~np.isin(used, stuck)]
-        if not len(used):
-            break
-        giver = int(used[np.argmax(room[used])])
-        own = np.flatnonzero(bins == giver)
-        own = own[np.argsort(-sizes[own], kind="stable")].tolist()
-        pairs = ([i, j] for k, i in enumerate(own) for j in own[k + 1 :])
-        if any(hand_over(giver, [i]) for i in own) or any(hand_over(giver, pair) for pair in pairs):
-            stuck.clear()
-        else:
-            stuck.append(giver)
-    return bins
+    sizes, bins = sizes.tolist(), bins.tolist()
+    count = max(bins, default=-1) + 1
+    fill, held = [0] * count, [[] for _ in range(count)]
+    for item, own in enumerate(bins):
+        fill[own] += sizes[item]
+        held[own].append(item)
+    least, improved = -(-sum(sizes) // capacity), True
+
+    def exchange(taker: int, offers: _Offers) -> tuple[int, tuple[int, ...]]:
+        """The size to take and the items to return that fill the bin most; the size is -1 if there is no such step."""
+        room, best, found = capacity - fill[taker], 0, (-1, ())
+        own = list({sizes[i]: i for i in held[taker]}.values())
+        pairs = {sizes[i] + sizes[j]: (i, j) for i, j in combinations(held[taker], 2)}
+        for given, items in chain(((sizes[i], (i,)) for i in own), pairs.items()):
+            size = offers.largest(min(given + room, capacity))
+            if size - given > best:
+                best, found = size - given, (size, items)
+                if best == room:
+                    break
+        return found
+
+    while improved and sum(f > 0 for f in fill) > least:
+        improved, closed, offers = False, [f == capacity for f in fill], _Offers(capacity)
+        for item, size in enumerate(sizes):
+            if not closed[bins[item]]:
+                offers.add(item, size)
+        waiting = [(-f, own) for own, f in enumerate(fill) if 0 < f < capacity]
+        heapify(waiting)
+        while waiting:
+            filled, taker = heappop(waiting)
+            if closed[taker] or -filled != fill[taker]:
+                continue  # it has given something away since
+            closed[taker] = True
+            while fill[taker] < capacity:
+                size, returned = offers.largest(capacity - fill[taker]), ()
+                if size < 0:
+                    size, returned = exchange(taker, offers)
+                if size < 0:
+                    break
+                item = offers.take(size, lambda i: not closed[bins[i]])
+                if item is None:
+                    continue
+                giver, improved = bins[item], True
+                for i, old, new in ((item, giver, taker), *((i, taker, giver) for i in returned)):
+                    bins[i] = new
+                    held[old].remove(i)
+                    held[new].append(i)
+                    change = sizes[i]
+                    fill[old] -= change
+                    fill[new] += change
+                for i in returned:
+                    offers.add(i, sizes[i])
+                if fill[giver]:
+                    heappush(waiting, (-fill[giver], giver))
+    return np.array(bins, np.int64)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -137,7 +162,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     def pack_group(key: tuple, table: pa.Table) -> pa.Table:
         sizes = table["length"].to_numpy().astype(np.int64)
-        bins = improve(sizes, best_fit(sizes, capacity), capacity)
+        bins = improve(sizes, np.arange(len(sizes)), capacity)
         order = np.argsort(bins, kind="stable")
         ends = np.cumsum(sizes[order])
         first = np.flatnonzero(np.diff(bins[order], prepend=-1))

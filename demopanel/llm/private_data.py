@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import functools
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -99,6 +101,12 @@ def _shape(word: str) -> str:
     return shape if len(shape) <= 20 else re.sub(r"(.)\1+", r"\1\1", shape)
 
 
+def _checksum(word: str) -> list[str]:
+    """For a number as long as a card's, whether its check digit is right."""
+    digits = _digits(word)
+    return [f"check digit {_luhn(digits)}"] if 14 <= len(digits) <= 19 else []
+
+
 def _features(words: list[str]) -> list[list[str]]:
     shapes = [_shape(w) for w in words]
     runs = [re.sub(r"(.)\1+", r"\1", s) for s in shapes]
@@ -106,7 +114,7 @@ def _features(words: list[str]) -> list[list[str]]:
     around = ["", *shapes, ""]
     return [
         ["shape " + shapes[i], "runs " + runs[i], f"digits {digits[i]}", "letters " + "".join(sorted(set(runs[i])))[:6],
-         f"long {len(words[i]) > 15}", "before " + around[i], "after " + around[i + 2],
+         f"long {len(words[i]) > 15}", "before " + around[i], "after " + around[i + 2], *_checksum(words[i]),
          *([] if _DIGIT_OR_AT.search(words[i]) else ["named", "word " + words[i].strip(".,;:!?\"'()").lower()])]
         for i in range(len(words))
     ]
@@ -255,7 +263,7 @@ def find_spans(texts: Iterable[str], examples: str = EXAMPLES) -> list[list[Span
             found[i] = pattern_spans(text)
         chains += ((i, chain) for chain in _chains(text))
     labels = tagger(examples).tag([[w[0] for w in chain] for _, chain in chains])
-    taken = [sorted((s.start, s.end) for s in spans) for spans in found]
+    taken = [_Taken(spans) for spans in found]
     for (i, chain), tags in zip(chains, labels):
         text, at = chain[0].string, 0
         while at < len(tags):
@@ -263,14 +271,23 @@ def find_spans(texts: Iterable[str], examples: str = EXAMPLES) -> list[list[Span
             while last + 1 < len(tags) and tags[at] and _LABELS[tags[last + 1]] == "I" + _LABELS[tags[at]][1:]:
                 last += 1
             core = _CORE.search(text, chain[at].start(), chain[last].end()) if tags[at] else None
-            if core and not _overlaps(taken[i], *core.span()):
+            if core and not taken[i].overlaps(*core.span()):
                 found[i].append(Span(_LABELS[tags[at]][1:], *core.span(), False))
             at = last + 1
     return [sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end)) for spans in found]
 
 
-def _overlaps(taken: list[tuple[int, int]], start: int, end: int) -> bool:
-    return any(a < end and start < b for a, b in taken)
+class _Taken:
+    """The places of a text that spans cover; looking one up takes few steps, however many there are."""
+
+    def __init__(self, spans: list[Span]):
+        spans = sorted((span.start, span.end) for span in spans)
+        self.starts = [start for start, _ in spans]
+        self.furthest = list(accumulate((end for _, end in spans), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.furthest[before - 1] > start
 
 
 def private_spans(text: Column) -> Column:

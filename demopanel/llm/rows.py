@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from demopanel.sources.sinks import materialize
 
-ROW = "_row"
 
-
-def numbered(table: DataFrame) -> DataFrame:
-    """The table with a number of its own for each row in the column _row, written so that the numbers stay."""
-    return materialize(table.withColumn(ROW, F.monotonically_increasing_id()), "numbered_rows")
+def numbered(table: DataFrame) -> tuple[DataFrame, str]:
+    """The table with a number of its own for each row, written so that the numbers stay, and the new column's name."""
+    taken, name = {column.lower() for column in table.columns}, "row_number"
+    while name in taken:
+        name = f"_{name}"
+    return materialize(table.withColumn(name, F.monotonically_increasing_id()), "numbered_rows"), name

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demopanel.llm.components import connected_components
-from demopanel.llm.rows import ROW, numbered
+from demopanel.llm.rows import numbered
 from demopanel.sources.sinks import new_location, save_and_reload
 
 HASH_SEED = 42
@@ -132,8 +132,8 @@ def one_of_each_group(docs: DataFrame, shingle_words: int, max_distance: int) ->
     Rows are told apart even if they repeat a doc_id; one without a doc_id stays
     only in a group that has no other.
     """
-    rows = numbered(docs)
-    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle_words, max_distance)
-    groups = groups.withColumnRenamed("doc_id", ROW).join(rows.select(ROW, F.col("doc_id").alias("given")), ROW)
-    first = F.min_by(ROW, F.struct(F.col("given").isNull(), "given", ROW)).alias(ROW)
-    return rows.join(groups.groupBy("component_id").agg(first), ROW, "left_semi").select(docs.columns)
+    rows, number = numbered(docs)
+    groups = near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), shingle_words, max_distance)
+    groups = groups.withColumnRenamed("doc_id", number).join(rows.select(number, F.col("doc_id").alias("given")), number)
+    first = F.min_by(number, F.struct(F.col("given").isNull(), "given", number)).alias(number)
+    return rows.join(groups.groupBy("component_id").agg(first), number, "left_semi").select(docs.columns)

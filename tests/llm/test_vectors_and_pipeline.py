@@ -69,10 +69,13 @@ def test_components_of_chains_stars_and_odd_links(spark):
 
 def test_pipeline_packs_what_every_stage_keeps(spark, sf_tiny):
     docs = spark.read.parquet(f"{sf_tiny}/documents.parquet")
+    # Columns of the caller's own, called like ones that stages might need.
+    docs = docs.withColumns({name: docs.doc_id * 2 for name in ("_row", "row_number", "_score", "kept")})
     columns, given = docs.columns, docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, given, sf_tiny)
         assert kept.columns == columns and 0 < kept.count() <= given.count()
+        assert kept.where("_row <> doc_id * 2 or row_number <> _row or _score <> _row or kept <> _row").count() == 0
         given = kept
     packed = corpus_pipeline.STAGES[-1][1](spark, given, sf_tiny)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {r.doc_id for r in given.select("doc_id").collect()}
