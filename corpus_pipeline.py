@@ -18,7 +18,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drops documents that the quality classifier rejects; it learns from the table `labels`."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     model = quality.fit(docs, labels)
-    return docs.withColumn("_score", quality.score(F.col("text"), model)).where("_score >= 0.5").drop("_score")
+    return docs.where(quality.score(F.col("text"), model) >= 0.5)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
