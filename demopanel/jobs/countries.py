@@ -1,11 +1,13 @@
-"""Jobs that compare countries, or clean their names."""
+"""Jobs that compare countries, or clean their names, and one on what moves life expectancy everywhere."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from demopanel.plans import countries, history, levels, resampling
+from demopanel.plans import countries, history, levels, regression, resampling
 from demopanel.plans.panel import demography_panel
+from demopanel.plans.rates import PER_THOUSAND
 from demopanel.sources.sinks import materialize
 from demopanel.sources.stored import store_and_read
 from demopanel.sources.tables import DEATHS, ENTITY, load_panels
@@ -53,3 +55,10 @@ def nowcast_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load_panels(spark, source_dir)
     names = materialize(demography_panel(raw).select(ENTITY, "country_name").distinct(), "area_countries")
     return history.nowcast_deaths(raw.deaths, names)
+
+
+def life_expectancy_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How life expectancy moves with birth rate, under-one death rate and migration within areas."""
+    panel = demography_panel(load_panels(spark, source_dir)).where("total_population > 0")
+    rate = F.col("infant_deaths") / F.col("total_population") * PER_THOUSAND
+    return regression.panel_regression(panel.withColumn("death_rate", rate), "life_expectancy", ["birth_rate", "death_rate", "net_migration"])

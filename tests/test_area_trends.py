@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from demopanel.operators.columns import update_from
-from demopanel.plans import countries, declines, forecast, history, resampling, turning_points
+from demopanel.plans import countries, declines, forecast, history, regression, resampling, turning_points
 from demopanel.sources.tables import DEATHS_SCHEMA, POPULATION_SCHEMA
 
 AREA_YEARS = "area_id bigint, year int, total_population double"
@@ -145,3 +145,29 @@ def test_deaths_still_to_be_reported(spark):
     names = spark.createDataFrame([(1, "A"), (2, "A")], "area_id bigint, country_name string")
     found = history.nowcast_deaths(spark.createDataFrame(rows + rows[:2], DEATHS_SCHEMA), names)
     assert sorted(map(tuple, found.collect())) == [("A", 2000, 20.0, 20.0), ("A", 2001, 60.0, 60.0), ("A", 2002, 50.0, 100.0)]
+
+
+def test_regression_matches_one_with_a_column_for_every_area_and_year(spark):
+    made = np.random.default_rng(3)
+    keys = [(area, year) for area in range(30) for year in range(2000, 2012) if made.random() < 0.8]
+    factors = made.normal(size=(len(keys), 2)) * [1, 50] + np.array([[a, y - 2000] for a, y in keys])
+    noise = made.normal(size=len(keys)) + np.array([0.5 * (a % 3) for a, _ in keys])
+    outcome = 60 + factors @ [0.7, -0.02] + np.array([3.0 * a + (y % 5) for a, y in keys]) + noise
+    rows = [(a, y, *map(float, x), float(v)) for (a, y), x, v in zip(keys, factors, outcome)]
+    columns = "area_id bigint, year int, f double, g double, v double"
+    table = spark.createDataFrame([*rows, (1, 2050, None, 1.0, 2.0)], columns)
+    found = regression.panel_regression(table, "v", ["f", "g"]).collect()
+
+    whole = np.array([[*x, *(a == n for n in range(30)), *(y == n for n in range(2001, 2012))] for (a, y), x in zip(keys, factors)], float)
+    solved = np.linalg.lstsq(whole, outcome, rcond=None)[0]
+    inverse, error = np.linalg.pinv(whole.T @ whole), outcome - whole @ solved
+    of_area = np.array([sum((whole[i] * error[i] for i, key in enumerate(keys) if key[0] == a), np.zeros(whole.shape[1])) for a in range(30)])
+    errors = np.sqrt(np.diag(inverse @ of_area.T @ of_area @ inverse))
+    assert [r.factor for r in found] == ["f", "g"] and {r.row_count for r in found} == {len(keys)}
+    assert np.allclose([r.coefficient for r in found], solved[:2]) and np.allclose([r.std_error for r in found], errors[:2], rtol=1e-6)
+
+    # A factor that only differs between areas, or is another one in disguise, can't be told apart.
+    for same in (lambda r: (*r[:3], float(r[0]), r[4]), lambda r: (*r[:3], 2 * r[2] + r[0] + r[1], r[4])):
+        undetermined = regression.panel_regression(spark.createDataFrame([same(r) for r in rows], columns), "v", ["f", "g"]).collect()
+        assert [(r.coefficient, r.std_error, r.row_count) for r in undetermined] == [(None, None, len(keys))] * 2
+    assert [r.row_count for r in regression.panel_regression(table.limit(0), "v", ["f", "g"]).collect()] == [0, 0]
