@@ -4,6 +4,9 @@ Alternates two steps that only need each node's smallest neighbour: first every
 larger neighbour of a node is linked to that smallest one, then every smaller
 one is. Both keep the components as they are, and the links end up as stars
 around each component's smallest node after about log(n) rounds.
+
+The smallest neighbours are written before they are joined, so that Spark knows
+their size and can split the links of a node that has very many.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demopanel.sources.sinks import new_location, save_and_reload
+from demopanel.sources.sinks import materialize, new_location, save_and_reload
 
 
 def _relink_larger(links: DataFrame) -> DataFrame:
@@ -20,14 +23,14 @@ def _relink_larger(links: DataFrame) -> DataFrame:
         F.struct(F.col("a").alias("node"), F.col("b").alias("near")),
         F.struct(F.col("b").alias("node"), F.col("a").alias("near")),
     )).alias("x")).select("x.*")
-    least = both.groupBy("node").agg(F.least("node", F.min("near")).alias("least"))
+    least = materialize(both.groupBy("node").agg(F.least("node", F.min("near")).alias("least")), "least_neighbours")
     larger = both.where("near > node").join(least, "node")
     return larger.select(F.col("least").alias("a"), F.col("near").alias("b")).distinct()
 
 
 def _relink_smaller(links: DataFrame) -> DataFrame:
     """Links each node, and its smaller neighbours, to the smallest of these."""
-    least = links.groupBy("b").agg(F.min("a").alias("least"))
+    least = materialize(links.groupBy("b").agg(F.min("a").alias("least")), "least_neighbours")
     smaller = links.join(least, "b").where("a > least").select(F.col("least").alias("a"), F.col("a").alias("b"))
     return smaller.union(least.select(F.col("least").alias("a"), "b")).distinct()
 
@@ -43,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links, before = save_and_reload(links, new_location(spark, "links")), None
     while True:
-        links = save_and_reload(_relink_smaller(_relink_larger(links)), new_location(spark, "links"))
+        links = save_and_reload(_relink_smaller(materialize(_relink_larger(links), "links")), new_location(spark, "links"))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -6,11 +6,17 @@ that differ in at most d bits must, if cut into m segments whose radii add up
 to d + 1 - m, come within the radius of at least one segment. So each distinct
 fingerprint is stored under its segments, looks up every value in a small
 Hamming ball around them, and the matches are verified over all 64 bits.
+
+Where very many fingerprints share a segment, as in a large group of near
+copies, comparing them all would take the square of their number. Those are
+linked through the values between them instead: two fingerprints are at most d
+bits apart exactly if some value lies within half of d of both.
 """
 
 from __future__ import annotations
 
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +26,7 @@ from pyspark.sql import functions as F
 
 from demopanel.llm.components import connected_components
 from demopanel.llm.rows import numbered
-from demopanel.sources.sinks import new_location, save_and_reload
+from demopanel.sources.sinks import materialize, new_location, save_and_reload
 
 HASH_SEED = 42
 BITS = 64
@@ -71,15 +77,36 @@ def segments(max_distance: int, count: int) -> list[tuple[int, int, int]]:
     ]
 
 
+def _signed(bits: int) -> int:
+    return bits - (bits >> (BITS - 1) << BITS)
+
+
 def _ball(width: int, radius: int) -> list[int]:
-    """Every mask of `width` bits with at most `radius` of them set."""
-    return [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(width), r)]
+    """Every mask of `width` bits with at most `radius` of them set, as signed 64-bit integers."""
+    return [_signed(sum(1 << b for b in bits)) for r in range(radius + 1) for bits in combinations(range(width), r)]
+
+
+def _ball_size(width: int, radius: int) -> int:
+    return sum(comb(width, r) for r in range(radius + 1))
+
+
+def best_segment_count(fingerprints: int, max_distance: int) -> int:
+    """The number of segments with the fewest look-ups and comparisons for so many distinct fingerprints.
+
+    More segments need smaller balls, but each value of a shorter segment is shared by more fingerprints.
+    """
+
+    def cost(count: int) -> float:
+        cut = segments(max_distance, count)
+        return sum(_ball_size(width, radius) * (1 + fingerprints / 2**width) for _, width, radius in cut)
+
+    return min(range(1, max_distance + 2), key=cost)
 
 
 def _slots(distinct: DataFrame, cut: list[tuple[int, int, int]]) -> DataFrame:
     """Each fingerprint with every value in the balls around its segments, as columns at and value."""
     masks = F.array(*(
-        F.struct(F.lit(i).alias("at"), F.lit(low).alias("low"), F.lit((1 << width) - 1).cast("bigint").alias("ones"),
+        F.struct(F.lit(i).alias("at"), F.lit(low).alias("low"), F.lit(_signed((1 << width) - 1)).cast("bigint").alias("ones"),
                  F.lit(mask).cast("bigint").alias("mask"))
         for i, (low, width, radius) in enumerate(cut) for mask in _ball(width, radius)
     ))
@@ -87,24 +114,47 @@ def _slots(distinct: DataFrame, cut: list[tuple[int, int, int]]) -> DataFrame:
     return distinct.withColumn("near", F.explode(masks)).select("fingerprint", "member", "near.at", value.alias("value"))
 
 
-def close_fingerprints(distinct: DataFrame, max_distance: int, segment_count: int) -> DataFrame:
-    """Pairs (a, b), a < b, of members of distinct fingerprints at most max_distance bits apart.
+def _links_through_centres(crowd: DataFrame, max_distance: int) -> DataFrame:
+    """Links (a, b) that connect all members at most max_distance bits apart, in proportion to their number.
+
+    All members that a value is close to are linked to the smallest of them. If
+    the distance is odd, that one must be the bit closer.
+    """
+    inner = max_distance // 2
+    reached = crowd.withColumn("mask", F.explode(F.lit(_ball(BITS, max_distance - inner)).cast("array<bigint>"))).select(
+        "member", F.expr("fingerprint ^ mask").alias("value"), (F.bit_count("mask") <= inner).alias("inner")
+    )
+    centres = reached.groupBy("value").agg(F.min(F.when(F.col("inner"), F.col("member"))).alias("a"), F.count("*").alias("members"))
+    # Written first, so that Spark can split the join where one value has many members.
+    centres = materialize(centres.where("members > 1 and a is not null").select("value", "a"), "centres")
+    return reached.join(centres, "value").where("a <> member").select("a", F.col("member").alias("b")).distinct()
+
+
+def close_fingerprints(distinct: DataFrame, max_distance: int, crowded: int | None = None) -> DataFrame:
+    """Links (a, b) between members of distinct fingerprints at most max_distance bits apart.
 
-    `distinct` has one row per fingerprint: fingerprint and member. A pair may
-    appear once per segment through which it is found.
+    `distinct` has one row per fingerprint: fingerprint and member. Every such
+    pair is linked, directly or through other links; a link may appear more than
+    once. Where more than `crowded` fingerprints share a segment they are linked
+    through the values between them; by default from the size on at which that
+    takes fewer rows than comparing them.
     """
-    cut = segments(max_distance, segment_count)
-    table = _slots(distinct, [(low, width, 0) for low, width, _ in cut]).alias("table")
-    probes = _slots(distinct, cut).alias("probes")
+    crowded = crowded or _ball_size(BITS, max_distance - max_distance // 2)
+    cut = segments(max_distance, best_segment_count(distinct.count(), max_distance))
+    table, probes = _slots(distinct, [(low, width, 0) for low, width, _ in cut]), _slots(distinct, cut)
+    full = materialize(table.groupBy("at", "value").count().where(F.col("count") > crowded).select("at", "value"), "crowded_segments")
     # Distance is symmetric, so each pair need only be looked up from one side.
     match = F.expr(f"""probes.at = table.at and probes.value = table.value and probes.member < table.member
                        and bit_count(probes.fingerprint ^ table.fingerprint) <= {int(max_distance)}""")
-    return probes.join(table, match).select(F.col("probes.member").alias("a"), F.col("table.member").alias("b"))
+    table = table.join(full, ["at", "value"], "left_anti").alias("table")
+    pairs = probes.alias("probes").join(table, match).select(F.col("probes.member").alias("a"), F.col("table.member").alias("b"))
+    if full.isEmpty():
+        return pairs
+    crowd = probes.join(full, ["at", "value"], "left_semi").select("fingerprint", "member").distinct()
+    return pairs.union(_links_through_centres(materialize(crowd, "crowd"), max_distance))
 
 
-def near_duplicates(
-    docs: DataFrame, shingle_words: int, max_distance: int, segment_count: int = 3
-) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Groups documents whose fingerprints are linked, directly or through others.
 
     Reads doc_id and text; other columns are ignored. Returns one row per input
@@ -118,7 +168,7 @@ def near_duplicates(
     prints = save_and_reload(prints, new_location(docs.sparkSession, "fingerprints"))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("member"))
     distinct = save_and_reload(distinct, new_location(docs.sparkSession, "distinct_fingerprints"))
-    links = close_fingerprints(distinct.where("member is not null"), max_distance, segment_count)
+    links = close_fingerprints(distinct.where("member is not null"), max_distance)
     groups = connected_components(links).withColumnRenamed("node", "member")
     named = distinct.join(groups, "member", "left").select(
         "fingerprint", F.coalesce("component", "member").alias("component_id")
