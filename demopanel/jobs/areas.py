@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demopanel.functions.numeric import to_double
 from demopanel.jobs.analyses import complete_population_series, current
-from demopanel.plans import declines, forecast, history, turning_points
+from demopanel.plans import declines, forecast, history, similarity, turning_points
 from demopanel.sources.sinks import materialize
 from demopanel.sources.stored import store, store_and_read
 from demopanel.sources.tables import DEATHS, KEY, POPULATION, VITALS, load_named
@@ -29,6 +29,11 @@ def birth_rate_turning_points(spark: SparkSession, source_dir: str) -> DataFrame
     return turning_points.turning_points(rates, "birth_rate")
 
 
+def similar_areas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five areas whose population developed most like each area's over the last 50 years (question 2)."""
+    return similarity.similar_areas(complete_population_series(spark, source_dir))
+
+
 def population_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the next ten years' population of each area as `population_forecasts`, and return it.
 

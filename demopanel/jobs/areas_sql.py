@@ -31,3 +31,12 @@ runs AS (SELECT area_id, min(year) - 1 AS first_year, max(year) AS last_year, co
          FROM numbered WHERE falls GROUP BY area_id, run)
 SELECT *, CASE WHEN population_before > 0 THEN (population_after - population_before) / population_before * 100 END AS change_pct
 FROM runs QUALIFY row_number() OVER (PARTITION BY area_id ORDER BY year_count DESC, last_year DESC) = 1"""
+
+SIMILAR_AREAS_SQL = f"WITH series AS ({COMPLETE_POPULATION_SERIES_SQL}),\n" + """
+recent AS (SELECT area_id, list(total_population ORDER BY year) AS p FROM series
+           WHERE year > (SELECT max(year) FROM series) - 50 GROUP BY area_id HAVING count(*) = 50 AND min(total_population) > 0),
+curves AS (SELECT area_id, list_transform(p, lambda x: ln(x / p[1])) AS curve FROM recent),
+pairs AS (SELECT a.area_id, b.area_id AS similar_area_id, list_distance(a.curve, b.curve) / sqrt(50) AS distance
+          FROM curves a JOIN curves b ON a.area_id <> b.area_id)
+SELECT area_id, CAST(row_number() OVER (PARTITION BY area_id ORDER BY distance, similar_area_id) AS INTEGER) AS rank, similar_area_id, distance
+FROM pairs QUALIFY rank <= 5"""

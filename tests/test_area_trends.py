@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from demopanel.operators.columns import update_from
-from demopanel.plans import countries, declines, forecast, history, regression, resampling, turning_points
+from demopanel.plans import countries, declines, forecast, history, regression, resampling, similarity, turning_points
 from demopanel.sources.tables import DEATHS_SCHEMA, POPULATION_SCHEMA
 
 AREA_YEARS = "area_id bigint, year int, total_population double"
@@ -171,3 +171,28 @@ def test_regression_matches_one_with_a_column_for_every_area_and_year(spark):
         undetermined = regression.panel_regression(spark.createDataFrame([same(r) for r in rows], columns), "v", ["f", "g"]).collect()
         assert [(r.coefficient, r.std_error, r.row_count) for r in undetermined] == [(None, None, len(keys))] * 2
     assert [r.row_count for r in regression.panel_regression(table.limit(0), "v", ["f", "g"]).collect()] == [0, 0]
+
+
+@pytest.mark.parametrize("cell", [1000, 12])
+def test_similar_areas_match_a_comparison_of_all(spark, cell):
+    made = np.random.default_rng(4)
+    curves = {i: np.append(0, made.normal(0.01, 0.02, 49)).cumsum() * made.choice([0.2, 1, 3]) for i in range(150)}
+    curves |= {200 + i: np.zeros(50) for i in range(12)}  # more alike than are named
+    rows = [(i, 1970 + y, float((i + 1) * 1000 * math.exp(v))) for i, curve in curves.items() for y, v in enumerate(curve)]
+    left_out = [(900, 2019, 5.0), *((901, 1970 + y, float(y)) for y in range(50)), *((902, 1969 + y, 7.0) for y in range(50))]
+    found = similarity.similar_areas(spark.createDataFrame(rows + left_out, AREA_YEARS), cell=cell).collect()
+    assert len({(r.area_id, r.similar_area_id) for r in found}) == len(found) == 5 * len(curves)
+    by_area = {i: sorted((r.rank, r.distance, r.similar_area_id) for r in found if r.area_id == i) for i in curves}
+    for i, curve in curves.items():
+        distances = {j: math.sqrt(((curve - other) ** 2).mean()) for j, other in curves.items() if j != i}
+        assert [rank for rank, *_ in by_area[i]] == [1, 2, 3, 4, 5]
+        assert np.allclose([d for _, d, _ in by_area[i]], sorted(distances.values())[:5], atol=1e-9)
+        assert np.allclose([d for _, d, _ in by_area[i]], [distances[j] for *_, j in by_area[i]], atol=1e-9)
+
+
+def test_similar_areas_of_few_or_no_areas(spark):
+    rows = [(i, 1970 + y, 10.0 + i * y) for i in range(3) for y in range(50)]
+    table = spark.createDataFrame(rows, AREA_YEARS)
+    found = similarity.similar_areas(table).collect()
+    assert sorted((r.area_id, r.rank) for r in found) == [(i, rank) for i in range(3) for rank in (1, 2)]
+    assert similarity.similar_areas(table.where("area_id = 1")).count() == similarity.similar_areas(table.limit(0)).count() == 0

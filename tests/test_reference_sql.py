@@ -74,6 +74,7 @@ CASES = [
     (demography.growth_drivers, demography_sql.GROWTH_DRIVERS_SQL, ["country_name"]),
     (areas.figures_as_known, areas_sql.FIGURES_AS_KNOWN_SQL, [*K2, "known_from"]),
     (areas.decline_periods, areas_sql.DECLINE_PERIODS_SQL, ["area_id"]),
+    (areas.similar_areas, areas_sql.SIMILAR_AREAS_SQL, ["area_id", "rank"]),
     (countries.country_spellings, countries_sql.COUNTRY_SPELLINGS_SQL, ["spelling"]),
     (countries.unify_country_names, countries_sql.UNIFY_COUNTRY_NAMES_SQL, None),
     (countries.death_rate_by_level, countries_sql.DEATH_RATE_BY_LEVEL_SQL, ["level", "country_name", "area_id", "decade"]),
