@@ -7,6 +7,7 @@ their purpose is to show what the sources actually published.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,26 +88,20 @@ def unmatched_panel_keys(population: DataFrame, deaths: DataFrame, vitals: DataF
 
 
 def year_gaps(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """table_name, area_id, first_year, last_year, years_present, missing_years."""
-    parts = []
-    for name, df in tables.items():
-        years = df.repartition(ENTITY).select(ENTITY, PERIOD).distinct()
-        agg = years.groupBy(ENTITY).agg(
-            F.min(PERIOD).alias("first_year"),
-            F.max(PERIOD).alias("last_year"),
-            F.count(F.lit(1)).cast("int").alias("years_present"),
-        )
-        parts.append(
-            agg.select(
-                F.lit(name).alias("table_name"),
-                ENTITY,
-                "first_year",
-                "last_year",
-                "years_present",
-                (F.col("last_year") - F.col("first_year") + 1 - F.col("years_present")).alias("missing_years"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """table_name, area_id, first_year, last_year, years_present, missing_years.
+
+    The years of an area are gathered as the bits of whole numbers, 64 years in
+    each, so memory and shuffles follow the number of areas, not of area-years.
+    """
+    stored = reduce(
+        DataFrame.unionByName, [df.select(F.lit(name).alias("table_name"), ENTITY, PERIOD) for name, df in tables.items()]
+    )
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(PERIOD, F.lit(64)))
+    spans = stored.groupBy("table_name", ENTITY, F.shiftright(PERIOD, 6).alias("_span")).agg(
+        F.min(PERIOD).alias("first_year"), F.max(PERIOD).alias("last_year"), F.bit_or(bit).alias("_years")
+    )
+    # NULL counts as one more year.
+    present = F.sum(F.coalesce(F.bit_count("_years"), F.lit(1))).cast("int")
+    return spans.groupBy("table_name", ENTITY).agg(
+        F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"), present.alias("years_present")
+    ).withColumn("missing_years", F.col("last_year") - F.col("first_year") + 1 - F.col("years_present"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from demopanel.jobs import analyses, tables
+from demopanel.plans import quality
 
 
 def _physical(df) -> str:
@@ -14,6 +17,14 @@ def _optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def _shuffled_rows(df, capsys) -> list[int]:
+    """How many rows each shuffle of the executed plan passed on."""
+    df.collect()
+    df.explain("formatted")
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    return [int(float(n)) for n in re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", final)]
+
+
 def test_no_python_udfs_in_any_analysis(spark, sf_tiny):
     for job in (analyses.death_rate, analyses.growth_rate, analyses.life_expectancy_ci_label,
                 analyses.correlation_by_country, tables.enriched_deaths):
@@ -60,3 +71,13 @@ def test_enriched_deaths_read_and_shuffle_each_table_once(spark, sf_small):
 def test_rankings_compute_their_metric_once(spark, sf_small):
     plan = _physical(analyses.extremes_death_rate(spark, sf_small))
     assert plan.count("FileScan") == 2 and plan.count("Join") == 1, plan
+
+
+def test_year_gaps_shuffle_a_few_rows_for_each_area_not_one_for_each_year(spark, capsys):
+    areas, years = 50, 300
+    rows = spark.range(0, areas * years, 1, 2).selectExpr(f"id % {areas} as area_id", f"cast(div(id, {areas}) - 100 as int) as year")
+    gaps = quality.year_gaps({"all": rows, "some": rows.unionByName(rows).where("year % 7 = 0")})
+    found = {tuple(row)[0:1] + tuple(row)[2:] for row in gaps.collect()}
+    assert found == {("all", -100, 199, 300, 0), ("some", -98, 196, 43, 252)}
+    shuffled = _shuffled_rows(gaps, capsys)
+    assert shuffled and sum(shuffled) < areas * years / 4, shuffled
