@@ -24,11 +24,15 @@ from demopanel.sources.stored import read_stored, store, store_and_read
 from demopanel.sources.tables import DEATHS, KEY, POPULATION, PUBLISHED, VITALS, load_named
 
 
-def _current(spark, source_dir, name, published_before=None):
+def _published(spark, source_dir, name, before=None):
     rows = load_named(spark, source_dir, name)
-    if published_before is not None:
-        rows = rows.where(F.col(PUBLISHED) < F.lit(published_before.isoformat(sep=" ")).cast("timestamp_ntz"))
-    return reduce_to_current(rows)
+    if before is not None:
+        rows = rows.where(F.col(PUBLISHED) < F.lit(before.isoformat(sep=" ")).cast("timestamp_ntz"))
+    return rows
+
+
+def _current(spark, source_dir, name):
+    return reduce_to_current(_published(spark, source_dir, name))
 
 
 def table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ def staged_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def enriched_deaths(spark: SparkSession, source_dir: str, published_before: datetime | None = None) -> DataFrame:
     """The deaths table with its six derived columns (not yet stored), as known now or at an earlier time."""
     return enrich.enrich_deaths(
-        *(_current(spark, source_dir, name, published_before) for name in (DEATHS, POPULATION, VITALS))
+        *(_published(spark, source_dir, name, published_before) for name in (DEATHS, POPULATION, VITALS))
     )
 
 

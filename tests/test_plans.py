@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 
 from demopanel.jobs import analyses, tables
-from demopanel.plans import quality
+from demopanel.plans import enrich, quality
+from demopanel.sources.tables import DEATHS, POPULATION, SCHEMAS, VITALS, table_path
 
 
 def _physical(df) -> str:
@@ -81,3 +82,19 @@ def test_year_gaps_shuffle_a_few_rows_for_each_area_not_one_for_each_year(spark,
     assert found == {("all", -100, 199, 300, 0), ("some", -98, 196, 43, 252)}
     shuffled = _shuffled_rows(gaps, capsys)
     assert shuffled and sum(shuffled) < areas * years / 4, shuffled
+
+
+def _figures(spark, areas: int, years: int) -> dict:
+    """Made-up rows of the three tables, one for each area and year."""
+    text = {"area_id": f"id % {areas}", "year": f"cast(1950 + div(id, {areas}) as int)", "reported_at": "timestamp_ntz'2020-01-01 00:00:00'"}
+    return {
+        name: spark.range(areas * years).selectExpr(*[
+            f"{text.get(f.name, f'cast(id % 97 as {f.dataType.simpleString()})')} as {f.name}" for f in SCHEMAS[name].fields
+        ])
+        for name in (DEATHS, POPULATION, VITALS)
+    }
+
+
+def test_enriching_deaths_takes_one_shuffle_and_one_sort(spark):
+    plan = _physical(enrich.enrich_deaths(*_figures(spark, 20, 30).values()))
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1, plan
