@@ -98,3 +98,24 @@ def _figures(spark, areas: int, years: int) -> dict:
 def test_enriching_deaths_takes_one_shuffle_and_one_sort(spark):
     plan = _physical(enrich.enrich_deaths(*_figures(spark, 20, 30).values()))
     assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1, plan
+
+
+def test_a_refresh_shuffles_the_figures_of_areas_with_news_once(spark, tmp_path, monkeypatch, capsys):
+    from demopanel.jobs import incremental
+
+    areas, years, stored = 20, 60, []
+    write = incremental.store
+    monkeypatch.setattr(incremental, "store", lambda df, *args, **named: stored.append(df) or write(df, *args, **named))
+    landing, threshold = str(tmp_path / "landing"), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        for condition in ("year < 1970", "year >= 1970"):
+            for name, table in _figures(spark, areas, years).items():
+                table.where(condition).write.mode("append").parquet(table_path(landing, name))
+            found = incremental.refresh_enriched_deaths(spark, landing, str(tmp_path / "state"))
+        assert found.count() == areas * years
+        shuffled = _shuffled_rows(stored[-1], capsys)
+    finally:
+        spark.conf.set(threshold, before)
+    assert shuffled and sum(shuffled) < 1.5 * 3 * areas * years, shuffled
