@@ -100,6 +100,22 @@ def test_enriching_deaths_takes_one_shuffle_and_one_sort(spark):
     assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1, plan
 
 
+def test_enriching_some_areas_sorts_their_rows_once(spark):
+    figures, threshold = [*_figures(spark, 20, 30).values()], "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        # No table has an area 99.
+        areas = spark.createDataFrame([(3,), (3,), (7,), (99,)], "area_id long").distinct()
+        some = enrich.enrich_deaths(*figures, areas)
+        plan, found = _physical(some), some.collect()
+    finally:
+        spark.conf.set(threshold, before)
+    assert plan.count("Sort [") == 1, plan
+    expected = enrich.enrich_deaths(*figures).where("area_id in (3, 7)").collect()
+    assert len(found) == 60 and sorted(found) == sorted(expected)
+
+
 def test_a_refresh_shuffles_the_figures_of_areas_with_news_once(spark, tmp_path, monkeypatch, capsys):
     from demopanel.jobs import incremental
 
