growth_rate: shuffle each table once, by area and year

Symptom: The growth rate shuffled 3.4 times as much data as its tables take up on disk.
Evidence: Current rows were partitioned by area, but a default session joins on area and year only if the rows are partitioned by both. All three tables were shuffled a second time, 94 MB of the 378 MB.
Fix: The growth rate partitions its tables by area and year from the start. Only the death rates are shuffled again, so that no task holds the sorted rows of all three tables.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 714 -> 569 s, shuffle 3.70 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.06 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 2828 -> 1924 s, shuffle 22.35 -> 19.04 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 6.37 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 606 -> 547 s, shuffle 3.51 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.05 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -7,7 +7,10 @@ population_demography, deaths_demography and life_fertility_migration.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demopanel.operators.current import current_rows
 from demopanel.operators.joins import join_panels
@@ -22,21 +25,21 @@ EXTREMES_K = 10
 TOP_AREAS_K = 3
 
 
-def current(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def current(spark: SparkSession, source_dir: str, name: str, deal_by: Sequence[str] | None = None) -> DataFrame:
     """One current row per (area_id, year) of a raw panel."""
-    return current_rows(load_named(spark, source_dir, name))
+    return current_rows(load_named(spark, source_dir, name), deal_by=deal_by)
 
 
-def _pop(spark, d):
-    return current(spark, d, POPULATION)
+def _pop(spark, d, deal_by=None):
+    return current(spark, d, POPULATION, deal_by)
 
 
-def _deaths(spark, d):
-    return current(spark, d, DEATHS)
+def _deaths(spark, d, deal_by=None):
+    return current(spark, d, DEATHS, deal_by)
 
 
-def _vitals(spark, d):
-    return current(spark, d, VITALS)
+def _vitals(spark, d, deal_by=None):
+    return current(spark, d, VITALS, deal_by)
 
 
 def join_population_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,14 +65,17 @@ def death_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return rates.death_rate(_pop(spark, source_dir), _deaths(spark, source_dir))
 
 
-def _stored_rates(spark, source_dir, deaths=None):
-    d = _deaths(spark, source_dir) if deaths is None else deaths
-    return rates.with_death_rate(d, _pop(spark, source_dir))
+def _stored_rates(spark, source_dir, deaths=None, deal_by=None):
+    d = _deaths(spark, source_dir, deal_by) if deaths is None else deaths
+    return rates.with_death_rate(d, _pop(spark, source_dir, deal_by))
 
 
 def growth_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Birth rate minus stored death rate plus net migration per area-year (question 2)."""
-    return rates.growth_rate(_vitals(spark, source_dir), _stored_rates(spark, source_dir))
+    stored = _stored_rates(spark, source_dir, deal_by=KEY).select(*KEY, "death_rate")
+    # The few columns left go on to other tasks, so that no task holds the sorted rows of all three tables.
+    stored = stored.hint("rebalance", *map(F.col, KEY))
+    return rates.growth_rate(_vitals(spark, source_dir, deal_by=KEY), stored)
 
 
 def total_deaths(spark: SparkSession, source_dir: str) -> DataFrame:

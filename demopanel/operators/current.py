@@ -28,6 +28,7 @@ def current_rows(
     entity: str = ENTITY,
     period: str = PERIOD,
     published: str = PUBLISHED,
+    deal_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per (entity, period): the latest published, ties broken by smallest row.
 
@@ -39,12 +40,17 @@ def current_rows(
     and per-entity aggregates downstream all reuse it. An entity holds
     at most a few rows per period, so this partitioning cannot be skewed even
     when one country holds a large share of the entities.
+
+    `deal_by` names other key columns to partition by. Where rows are only
+    joined on both keys, partitioning by both saves the joins a shuffle that
+    Spark otherwise adds unless spark.sql.requireAllClusterKeysForCoPartition
+    is false.
     """
     keys = (entity, period)
     w = Window.partitionBy(*keys).orderBy(*latest_first_order(df.columns, keys, published))
     return (
         df.where(F.col(entity).isNotNull() & F.col(period).isNotNull())
-        .repartition(entity)
+        .repartition(*(deal_by or [entity]))
         .withColumn("_pick", F.row_number().over(w))
         .where(F.col("_pick") == 1)
         .drop("_pick")
