@@ -25,9 +25,15 @@ EXTREMES_K = 10
 TOP_AREAS_K = 3
 
 
-def current(spark: SparkSession, source_dir: str, name: str, deal_by: Sequence[str] | None = None) -> DataFrame:
+def current(
+    spark: SparkSession,
+    source_dir: str,
+    name: str,
+    deal_by: Sequence[str] | None = None,
+    figures: Sequence[str] | None = None,
+) -> DataFrame:
     """One current row per (area_id, year) of a raw panel."""
-    return current_rows(load_named(spark, source_dir, name), deal_by=deal_by)
+    return current_rows(load_named(spark, source_dir, name), deal_by=deal_by, figures=figures)
 
 
 def _pop(spark, d, deal_by=None):
@@ -38,8 +44,8 @@ def _deaths(spark, d, deal_by=None):
     return current(spark, d, DEATHS, deal_by)
 
 
-def _vitals(spark, d, deal_by=None):
-    return current(spark, d, VITALS, deal_by)
+def _vitals(spark, d, deal_by=None, figures=None):
+    return current(spark, d, VITALS, deal_by, figures)
 
 
 def join_population_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,7 +81,8 @@ def growth_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = _stored_rates(spark, source_dir, deal_by=KEY).select(*KEY, "death_rate")
     # The few columns left go on to other tasks, so that no task holds the sorted rows of all three tables.
     stored = stored.hint("rebalance", *map(F.col, KEY))
-    return rates.growth_rate(_vitals(spark, source_dir, deal_by=KEY), stored)
+    vitals = _vitals(spark, source_dir, deal_by=KEY, figures=("birth_rate", "net_migration"))
+    return rates.growth_rate(vitals, stored)
 
 
 def total_deaths(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -60,6 +60,11 @@ def test_odd_rows(spark, folder, default_joins):
     assert analyses.growth_rate(spark, f"{folder}/empty").count() == 0
 
 
+def test_columns_that_cannot_change_the_figures_are_not_read(spark, folder):
+    plan = analyses.extremes_growth_rate(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "net_migration" in plan and "life_expectancy" not in plan and "fertility_rate" not in plan, plan
+
+
 def test_each_table_is_shuffled_once(spark, folder, default_joins):
     rates = analyses.growth_rate(spark, folder)
     rates.collect()
