growth_rate: partition the population by area alone again, to hold less in a task

Symptom: Since its tables are partitioned by area and year, the largest task of growth_rate took more memory on large tables: 84 MB instead of 75 MB.
Evidence: The task that works out the death rates sorted the whole rows of both deaths and population. At 0.11 GB this fitted into fewer memory pages and did not show.
Fix: Only deaths and vitals are partitioned by area and year. Of the population, the wide rows are sorted in tasks of their own, and only keys and figures go on to the join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 714 -> 569 s, shuffle 3.70 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.06 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 2828 -> 1924 s, shuffle 22.35 -> 19.04 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 6.37 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 606 -> 547 s, shuffle 3.51 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.05 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -36,8 +36,8 @@ def current(
     return current_rows(load_named(spark, source_dir, name), deal_by=deal_by, figures=figures)
 
 
-def _pop(spark, d, deal_by=None):
-    return current(spark, d, POPULATION, deal_by)
+def _pop(spark, d):
+    return current(spark, d, POPULATION)
 
 
 def _deaths(spark, d, deal_by=None):
@@ -73,13 +73,14 @@ def death_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stored_rates(spark, source_dir, deaths=None, deal_by=None):
     d = _deaths(spark, source_dir, deal_by) if deaths is None else deaths
-    return rates.with_death_rate(d, _pop(spark, source_dir, deal_by))
+    return rates.with_death_rate(d, _pop(spark, source_dir))
 
 
 def growth_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Birth rate minus stored death rate plus net migration per area-year (question 2)."""
     stored = _stored_rates(spark, source_dir, deal_by=KEY).select(*KEY, "death_rate")
-    # The few columns left go on to other tasks, so that no task holds the sorted rows of all three tables.
+    # The few columns left go on to other tasks, so that no task holds the whole rows of two tables to sort them.
+    # For the same reason the population, whose rows are the widest, is not dealt by year too.
     stored = stored.hint("rebalance", *map(F.col, KEY))
     vitals = _vitals(spark, source_dir, deal_by=KEY, figures=("birth_rate", "net_migration"))
     return rates.growth_rate(vitals, stored)
